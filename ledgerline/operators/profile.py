@@ -94,10 +94,26 @@ def parse_summary(headers: DataFrame, quarantine: DataFrame) -> DataFrame:
                     F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed")))
 
 
-def column_cardinality(typed: DataFrame, spec: specs.TableSpec, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values of every declared column (HyperLogLog++)."""
+def _sketch_input(c: str, kind: str) -> Column:
+    """A column in a type the HLL sketch accepts, with equal typed values mapping to equal inputs."""
+    x = F.col(c)
+    if kind == "double":
+        return F.when(x == 0.0, F.lit(0.0)).otherwise(x).cast("string")
+    if kind == "boolean":
+        return x.cast("string")
+    return x
+
+
+def column_cardinality(typed: DataFrame, spec: specs.TableSpec, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL values of every declared column.
+
+    Uses DataSketches HLL sketches (2^lg_k buckets, about 0.8% standard error at
+    lg_k = 14); sketches merge map-side, so each task ships one small sketch
+    per column.
+    """
     agg = typed.agg(F.count(F.lit(1)).alias("n_rows"),
-                    *[F.approx_count_distinct(n, rsd).alias(n) for n in spec.names])
+                    *[F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(n, k), lg_k)).alias(n)
+                      for n, k in spec.columns])
     cells = F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).cast("double").alias("d"))
                       for n in spec.names])
     return agg.select(F.lit(spec.name).alias("table_name"), F.col("n_rows").cast("bigint").alias("n_rows"),

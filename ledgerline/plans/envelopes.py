@@ -24,9 +24,13 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 class EnvelopeRun:
     """All derived frames of one set of envelope files."""
 
-    def __init__(self, files: DataFrame, rebalance: bool = True):
+    def __init__(self, files: DataFrame, rebalance: bool = True, stage_dir: str | None = None):
+        """`stage_dir`, when given, is a fresh folder in shared storage where the data lines
+        are written once, partitioned by table, for jobs that read several tables: each
+        table then scans only its own partition instead of parsing the envelopes again."""
         self.files = files
         self.rebalance = rebalance
+        self.stage_dir = stage_dir
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -49,6 +53,10 @@ class EnvelopeRun:
         lines = tabular.data_lines(self.headers)
         if self.rebalance:
             lines = lines.repartition("path", "line_no")
+        if self.stage_dir:
+            target = f"{self.stage_dir}/lines"
+            lines.write.mode("overwrite").partitionBy("table_name").parquet(target)
+            lines = self.files.sparkSession.read.parquet(target)
         return lines
 
     @cached_property

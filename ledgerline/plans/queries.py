@@ -34,8 +34,11 @@ DEFAULT_SELECTED_TOPICS = (specs.SUB.topic, specs.NUM.topic, "filing_audit")
 DEFAULT_DATE_RANGE = (dt.date(2023, 1, 1), dt.date(2023, 6, 30))
 
 
-def _run(spark: SparkSession, base: str) -> EnvelopeRun:
-    return EnvelopeRun(catalog.envelope_files(spark, base))
+def _run(spark: SparkSession, base: str, staged: bool = False) -> EnvelopeRun:
+    """The envelope plan over the landed files; `staged` writes the data lines once for jobs
+    that read several tables."""
+    stage = fresh_dir(spark, "lines") if staged else None
+    return EnvelopeRun(catalog.envelope_files(spark, base), stage_dir=stage)
 
 
 def _load(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> LoadRun:
@@ -69,11 +72,11 @@ def ragged_rows(spark, base):
 
 
 def row_quarantine(spark, base):
-    return _run(spark, base).quarantine
+    return _run(spark, base, staged=True).quarantine
 
 
 def parse_summary(spark, base):
-    return _run(spark, base).parse_summary
+    return _run(spark, base, staged=True).parse_summary
 
 
 def run_summary(spark, base):
@@ -81,11 +84,11 @@ def run_summary(spark, base):
 
 
 def sample_rows(spark, base, n: int = 3):
-    return _run(spark, base).sample_rows(n)
+    return _run(spark, base, staged=True).sample_rows(n)
 
 
 def error_samples(spark, base, n: int = 3, width: int = 100):
-    return profile.error_samples(_run(spark, base).quarantine, n, width)
+    return profile.error_samples(_run(spark, base, staged=True).quarantine, n, width)
 
 
 def typed_num(spark, base):
@@ -105,15 +108,15 @@ def typed_tag(spark, base):
 
 
 def null_profile(spark, base):
-    return _run(spark, base).null_profile
+    return _run(spark, base, staged=True).null_profile
 
 
 def null_alert(spark, base, threshold: float = 80.0):
-    return profile.null_alert(_run(spark, base).null_profile, threshold)
+    return profile.null_alert(_run(spark, base, staged=True).null_profile, threshold)
 
 
 def numeric_summary(spark, base):
-    return _run(spark, base).numeric_summary
+    return _run(spark, base, staged=True).numeric_summary
 
 
 def largest_filings(spark, base, k: int = 10):
@@ -121,32 +124,32 @@ def largest_filings(spark, base, k: int = 10):
 
 
 def approx_column_cardinality(spark, base):
-    run = _run(spark, base)
+    run = _run(spark, base, staged=True)
     return union_all([profile.column_cardinality(run.typed(t.name), t) for t in specs.TABLES])
 
 
 def approx_value_quantiles(spark, base):
-    run = _run(spark, base)
+    run = _run(spark, base, staged=True)
     frames = [profile.value_quantiles(run.typed(t.name), t) for t in specs.TABLES]
     return union_all([f for f in frames if f is not None])
 
 
 def envelope_quality_report(spark, base):
-    return _run(spark, base).quality_report()
+    return _run(spark, base, staged=True).quality_report()
 
 
 def orphan_numbers(spark, base):
-    run = _run(spark, base)
+    run = _run(spark, base, staged=True)
     return filings.orphan_numbers(run.typed("num"), run.typed("sub"), catalog.stored_submissions(spark, base))
 
 
 def undefined_tags(spark, base):
-    run = _run(spark, base)
+    run = _run(spark, base, staged=True)
     return filings.undefined_tags(run.typed("num"), run.typed("pre"), run.typed("tag"))
 
 
 def filing_completeness(spark, base):
-    run = _run(spark, base)
+    run = _run(spark, base, staged=True)
     return filings.filing_completeness(run.typed("sub"), run.typed("num"), run.typed("pre"))
 
 

@@ -18,12 +18,17 @@ from ledgerline.functions.text import line_count
 MEMBER_TYPE = "array<struct<member:string,kind:string,body:string>>"
 
 
+# Every explode here is explode_outer followed by a filter on the generated column:
+# for a plain explode Spark infers a size(array) > 0 filter and pushes it below the
+# projections, copying the whole JSON parse into it.
+
+
 def _known_names() -> Column:
     return F.array(*[F.lit(t.member) for t in specs.TABLES])
 
 
 def parse_envelopes(files: DataFrame) -> DataFrame:
-    """One row per file: path, modification_time, length, readable, members.
+    """Parse every envelope file once.  One row per file: path, modification_time, length, readable, members.
 
     A file is readable when its content is non-empty UTF-8 holding one JSON
     object and nothing but white space around it.  `members` lists the
@@ -31,43 +36,44 @@ def parse_envelopes(files: DataFrame) -> DataFrame:
     `body` is the decoded text for string members.  Bodies of any length are
     exact: the reader's string cap is lifted, and when a file is too large for
     the variant reader the member kinds are read from the raw text instead.
+
+    Each parse runs once, in its own projection; the member array is then
+    assembled from the parsed columns.  Consumers reach members through
+    `explode` (unreadable files have none) rather than filtering on these
+    columns: Spark copies a projected expression into every filter pushed
+    through it, which would repeat the JSON parse.
     """
     text = F.col("content").cast("string")
-    strings = F.from_json(text, "map<string,string>", J.LARGE_STRINGS)
-    variants = F.from_json(text, "map<string,variant>", J.LARGE_STRINGS)
-    readable = (
-        (F.col("length") > 0)
-        & F.is_valid_utf8(text)
-        & strings.isNotNull()
-        & J.is_alone_object_text(text)
-    )
     parsed = files.select(
-        "path", "modification_time", "length",
-        F.coalesce(readable, F.lit(False)).alias("readable"),
-        F.map_entries(strings).alias("_entries"),
-        F.map_values(variants).alias("_values"),
-        text.alias("_text"),
+        "path", "modification_time", "length", text.alias("_text"),
+    ).select(
+        "path", "modification_time", "length", "_text",
+        F.from_json(F.col("_text"), "map<string,string>", J.LARGE_STRINGS).alias("_strings"),
+        F.from_json(F.col("_text"), "map<string,variant>", J.LARGE_STRINGS).alias("_variants"),
+        J.is_alone_object_text(F.col("_text")).alias("_alone"),
+        F.is_valid_utf8(F.col("_text")).alias("_utf8"),
     )
-    keys = F.transform(F.col("_entries"), lambda e: e["key"])
-
-    def member(e: Column, i: Column) -> Column:
-        kind = F.when(e["value"].isNull() & F.col("_values").isNull(), F.lit("null")).otherwise(
-            F.coalesce(J.json_type(F.get(F.col("_values"), i)), J.raw_value_kind(F.col("_text"), e["key"]),
-                       F.lit("string")))
-        return F.struct(
-            e["key"].alias("member"),
-            kind.alias("kind"),
-            F.when(kind == "string", e["value"]).alias("body"),
-            i.alias("pos"),
-        )
-
-    items = F.transform(F.col("_entries"), member)
-    kept = F.filter(items, lambda m: ~F.array_contains(F.slice(keys, m["pos"] + 2, F.size(keys)), m["member"]))
-    members = F.transform(kept, lambda m: F.struct(m["member"].alias("member"), m["kind"].alias("kind"),
-                                                   m["body"].alias("body")))
-    return parsed.select(
+    kinds = F.when(F.col("_variants").isNotNull(), F.transform(F.map_values("_variants"), J.json_type)).otherwise(
+        F.transform(F.map_keys("_strings"), lambda k: J.raw_value_kind(F.col("_text"), k)))
+    readable = F.coalesce((F.col("length") > 0) & F.col("_utf8") & F.col("_strings").isNotNull() & F.col("_alone"),
+                          F.lit(False))
+    cols = parsed.select(
+        "path", "modification_time", "length", readable.alias("readable"),
+        F.map_keys("_strings").alias("_keys"), F.map_values("_strings").alias("_bodies"), kinds.alias("_kinds"))
+
+    def member(k: Column, i: Column) -> Column:
+        body = F.get(F.col("_bodies"), i)
+        kind = F.coalesce(F.get(F.col("_kinds"), i), F.when(body.isNull(), F.lit("null")), F.lit("string"))
+        return F.struct(k.alias("member"), kind.alias("kind"), F.when(kind == "string", body).alias("body"))
+
+    last = F.filter(F.sequence(F.lit(0), F.size("_keys") - 1),
+                    lambda i: ~F.array_contains(F.slice(F.col("_keys"), i + 2, F.size("_keys")),
+                                                F.get(F.col("_keys"), i)))
+    members = F.transform(last, lambda i: member(F.get(F.col("_keys"), i), i))
+    return cols.select(
         "path", "modification_time", "length", "readable",
-        F.when(F.col("readable"), members).otherwise(F.array().cast(MEMBER_TYPE)).alias("members"),
+        F.when(F.col("readable") & (F.size("_keys") > 0), members).otherwise(F.array().cast(MEMBER_TYPE))
+        .alias("members"),
     )
 
 
@@ -77,7 +83,8 @@ def envelope_scan(parsed: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("member"), F.lit("unreadable").alias("kind"),
         F.lit(None).cast("string").alias("body")))
     return (parsed
-            .select("path", F.explode(F.when(F.col("readable"), F.col("members")).otherwise(unreadable)).alias("m"))
+            .select("path", F.explode_outer(F.when(F.col("readable"), F.col("members")).otherwise(unreadable)).alias("m"))
+            .filter(F.col("m").isNotNull())
             .select("path", "m.member", "m.kind", "m.body"))
 
 
@@ -104,8 +111,9 @@ def member_route(parsed: DataFrame) -> DataFrame:
         F.filter(F.col("members"), lambda m: ~F.array_contains(_known_names(), m["member"])),
         lambda m: F.struct(m["member"].alias("member"), F.lit(None).cast("string").alias("table_name"),
                            F.lit(None).cast("string").alias("topic"), F.lit("ignored").alias("status")))
-    return (parsed.filter("readable")
-            .select("path", F.explode(F.concat(_known_routes(), ignored)).alias("r"))
+    routes = F.when(F.col("readable"), F.concat(_known_routes(), ignored))
+    return (parsed.select("path", F.explode_outer(routes).alias("r"))
+            .filter(F.col("r").isNotNull())
             .select("path", "r.member", "r.table_name", "r.topic", "r.status"))
 
 
@@ -119,9 +127,9 @@ def member_stats(parsed: DataFrame) -> DataFrame:
 def routed_members(parsed: DataFrame) -> DataFrame:
     """String members of the four known names: path, modification_time, member, table_name, body."""
     table_of = F.create_map(*[x for t in specs.TABLES for x in (F.lit(t.member), F.lit(t.name))])
-    return (parsed.filter("readable")
-            .select("path", "modification_time", F.explode("members").alias("m"))
-            .filter((F.col("m.kind") == "string") & F.col("m.member").isin(*[t.member for t in specs.TABLES]))
+    return (parsed.select("path", "modification_time", F.explode_outer("members").alias("m"))
+            .filter(F.col("m").isNotNull() & (F.col("m.kind") == "string")
+                    & F.col("m.member").isin(*[t.member for t in specs.TABLES]))
             .select("path", "modification_time", F.col("m.member").alias("member"),
                     table_of[F.col("m.member")].alias("table_name"), F.col("m.body").alias("body")))
 

@@ -59,8 +59,12 @@ def member_headers(members: DataFrame) -> DataFrame:
 
 def schema_reconcile(headers: DataFrame) -> DataFrame:
     """Per routed member with a header: its width, bound column list and renamed positions."""
-    return headers.filter(F.col("header").isNotNull()).select(
-        "path", "member", F.col("width").cast("int").alias("width"), "bound", "renamed")
+    row = F.struct(F.col("width").cast("int").alias("width"), F.col("bound").alias("bound"),
+                   F.col("renamed").alias("renamed"))
+    return (headers.select("path", "member",
+                           F.explode_outer(F.when(F.col("header").isNotNull(), F.array(row))).alias("r"))
+            .filter(F.col("r").isNotNull())
+            .select("path", "member", "r.width", "r.bound", "r.renamed"))
 
 
 def data_lines(headers: DataFrame) -> DataFrame:
@@ -68,10 +72,11 @@ def data_lines(headers: DataFrame) -> DataFrame:
 
     Line numbers count non-blank lines only, the header being line 1.
     """
-    rest = F.slice(F.col("lines"), 2, F.greatest(F.size("lines") - 1, F.lit(0)))
-    return (headers.filter(F.col("header").isNotNull())
+    rest = F.when(F.col("header").isNotNull(), F.slice(F.col("lines"), 2, F.greatest(F.size("lines") - 1, F.lit(0))))
+    return (headers
             .select("path", "modification_time", "member", "table_name", "width", "bound",
-                    F.posexplode(rest).alias("pos", "line"))
+                    F.posexplode_outer(rest).alias("pos", "line"))
+            .filter(F.col("pos").isNotNull())
             .select("path", "modification_time", "member", "table_name", "width", "bound",
                     (F.col("pos") + 2).cast("int").alias("line_no"), "line",
                     F.split(F.col("line"), "\t", -1).alias("fields")))

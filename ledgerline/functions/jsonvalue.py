@@ -130,10 +130,20 @@ def lenient_int(v: Column, fallback: Column) -> Column:
     )
 
 
-def strict_int(v: Column) -> Column:
-    """A JSON integer literal within 32 bits, else NULL."""
+def object_texts(text: Column) -> Column:
+    """Top-level fields of a JSON object as map<string,string>, numbers as written, last value per name."""
+    raw = F.from_json(text, "map<string,string>", STRICT)
+    return F.when(raw.isNotNull(), F.map_from_entries(last_wins(F.map_entries(raw))))
+
+
+def strict_int(v: Column, written: Column) -> Column:
+    """A JSON integer literal within 32 bits, else NULL.
+
+    `written` is the field's text as in the message, which tells 4 from 4.0.
+    """
     big = F.try_variant_get(v, "$", "decimal(38,0)")
-    return F.when(is_integer_literal(v) & (big >= INT_MIN) & (big <= INT_MAX), big.cast("int"))
+    literal = (json_type(v) == "number") & written.rlike(INTEGER_PATTERN)
+    return F.when(literal & (big >= INT_MIN) & (big <= INT_MAX), big.cast("int"))
 
 
 def lenient_double(v: Column) -> Column:

@@ -92,8 +92,10 @@ def normalize_sub(decoded: DataFrame, as_of: dt.datetime) -> DataFrame:
     """
     s = specs.SUB
     null_int = F.lit(None).cast("int")
+    written = J.object_texts(F.col("text"))
     conv = {
-        "cik": J.strict_int(_f("cik")), "sic": J.strict_int(_f("sic")), "nciks": J.strict_int(_f("nciks")),
+        "cik": J.strict_int(_f("cik"), written["cik"]), "sic": J.strict_int(_f("sic"), written["sic"]),
+        "nciks": J.strict_int(_f("nciks"), written["nciks"]),
         "fy": J.lenient_int(_f("fy"), null_int),
         "period": J.date_text(_f("period")), "filed": J.date_text(_f("filed")),
         "accepted": F.when(J.json_type(_f("accepted")) == "string",

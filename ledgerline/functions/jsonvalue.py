@@ -46,22 +46,32 @@ def object_fields(text: Column) -> Column:
     return F.when(raw.isNotNull(), F.map_from_entries(last_wins(F.map_entries(raw))))
 
 
-def decode_status(value: Column) -> tuple[Column, Column, Column]:
-    """(text, status, fields) of a binary message value.
+def decode_frame(df, value: str = "value"):
+    """`df` with text, status and fields of its binary `value` column, each parse run once.
 
-    status is 'ok', 'null_value', 'not_utf8', 'not_json' or 'not_object'.
-    fields is the object's map<string,variant> for 'ok', else NULL.
+    The parses run inside a generator: Spark copies a projected expression into
+    every filter pushed through the projection, but never into a generator.
     """
-    text = value.cast("string")
-    fields = object_fields(text)
+    text = F.col(value).cast("string")
+    parsed = F.struct(
+        text.alias("text"),
+        F.from_json(text, "map<string,variant>", STRICT).alias("_raw"),
+        is_alone_object_text(text, STRICT).alias("_alone"),
+        F.is_valid_utf8(text).alias("_utf8"),
+    )
+    staged = df.select("*", F.inline_outer(F.array(parsed)))
+    raw = F.col("_raw")
+    unique = F.size(F.array_distinct(F.map_keys(raw))) == F.size(raw)
+    fields = F.when(unique, raw).otherwise(F.map_from_entries(last_wins(F.map_entries(raw))))
     status = (
-        F.when(value.isNull(), F.lit("null_value"))
-        .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
-        .when(~is_alone(text), F.lit("not_json"))
-        .when(fields.isNull(), F.lit("not_object"))
+        F.when(F.col(value).isNull(), F.lit("null_value"))
+        .when(~F.col("_utf8"), F.lit("not_utf8"))
+        .when(~F.col("_alone"), F.lit("not_json"))
+        .when(raw.isNull(), F.lit("not_object"))
         .otherwise(F.lit("ok"))
     )
-    return text, status, F.when(status == "ok", fields)
+    return staged.select(*df.columns, "text", status.alias("status"),
+                         F.when(status == "ok", fields).alias("fields"))
 
 
 def json_type(v: Column) -> Column:
@@ -185,7 +195,7 @@ def fields_to_json(fields: Column) -> Column:
     return F.to_json(fields)
 
 
-def is_alone_object_text(text: Column) -> Column:
+def is_alone_object_text(text: Column, options: dict | None = None) -> Column:
     """True if `text` is one JSON value followed by nothing but white space.
 
     Built for very large texts: the value is skipped by the parser, never copied.
@@ -194,7 +204,7 @@ def is_alone_object_text(text: Column) -> Column:
 
     schema = StructType([StructField(_SENTINEL, IntegerType())])
     wrapped = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("," + _SENTINEL_JSON + ":0}")),
-                          schema, LARGE_STRINGS)
+                          schema, options or LARGE_STRINGS)
     return F.coalesce(wrapped.getField(_SENTINEL) == 0, F.lit(False))
 
 

@@ -29,9 +29,7 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 def decode(messages: DataFrame) -> DataFrame:
     """Distinct messages with `text`, `status` and `fields` (map<string,variant> for 'ok')."""
-    text, status, fields = J.decode_status(F.col("value"))
-    return distinct_messages(messages).select("*", text.alias("text"), status.alias("status"),
-                                              fields.alias("fields"))
+    return J.decode_frame(distinct_messages(messages))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

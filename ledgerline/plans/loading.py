@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,15 +55,30 @@ class LoadRun:
             return self.sub_outcomes.filter(F.col("outcome") == "inserted").drop("outcome", "partition", "offset")
         raise KeyError(name)
 
+    def cache(self) -> "LoadRun":
+        """Keep the decoded messages and submission outcomes for the several writes of one load."""
+        self.decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        self.sub_outcomes.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def release(self) -> None:
+        self.sub_outcomes.unpersist()
+        self.decoded.unpersist()
+
     def write(self, out_dir: str, collections=None, mode: str = "overwrite") -> None:
         """Write collections, dead letters, outcomes and metrics under `out_dir`."""
         names = collections or list(specs.COLLECTION_OF_TOPIC.values())
         lookup = {t.collection: t.lookup for t in specs.TABLES}
-        for name in names:
-            sinks.write_collection(self.collection(name), f"{out_dir}/collections/{name}", lookup.get(name, ()), mode)
-        sinks.write_dead_letters(self.dead_letters, f"{out_dir}/dead_letters", mode)
-        self.outcomes.write.mode(mode).parquet(f"{out_dir}/outcomes")
-        self.summary.write.mode(mode).parquet(f"{out_dir}/metrics")
+        self.cache()
+        try:
+            for name in names:
+                sinks.write_collection(self.collection(name), f"{out_dir}/collections/{name}",
+                                       lookup.get(name, ()), mode)
+            sinks.write_dead_letters(self.dead_letters, f"{out_dir}/dead_letters", mode)
+            self.outcomes.write.mode(mode).parquet(f"{out_dir}/outcomes")
+            self.summary.write.mode(mode).parquet(f"{out_dir}/metrics")
+        finally:
+            self.release()
 
 
 def submission_collection(stored: DataFrame, sub_outcomes: DataFrame) -> DataFrame:

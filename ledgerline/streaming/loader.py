@@ -57,12 +57,11 @@ def load_batch(batch: DataFrame, batch_id: int, out_dir: str, stored: DataFrame,
     seen = _earlier(spark, f"{out_dir}/outcomes", batch_id, M.MESSAGE_ID)
     if seen is not None:
         fresh = fresh.join(seen, M.MESSAGE_ID, "left_anti")
-    fresh = fresh.persist()
     state = stored.select(*SUB_STATE_COLUMNS)
     inserted = _earlier(spark, f"{out_dir}/collections/{specs.SUB.collection}", batch_id, SUB_STATE_COLUMNS)
     if inserted is not None:
         state = state.unionByName(inserted)
-    run = LoadRun(fresh, state, as_of)
+    run = LoadRun(fresh, state, as_of).cache()
     part = f"batch_id={batch_id}"
     lookup = {t.collection: t.lookup for t in specs.TABLES}
     failed = []
@@ -90,7 +89,7 @@ def load_batch(batch: DataFrame, batch_id: int, out_dir: str, stored: DataFrame,
     written = spark.read.parquet(f"{out_dir}/outcomes/{part}")
     M.load_summary(written).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
         f"{out_dir}/metrics/{part}")
-    fresh.unpersist()
+    run.release()
 
 
 def start_load(stream: DataFrame, out_dir: str, checkpoint: str, stored: DataFrame, as_of: dt.datetime,

@@ -43,3 +43,52 @@ def sample_rows(classified: DataFrame, spec: specs.TableSpec, n: int = 3) -> Dat
     typed = classified.filter(F.col("reason").isNull())
     return (first_rows(typed, ["path"], [F.col("line_no")], n)
             .select("path", F.lit(spec.name).alias("table_name"), "line_no", row_json(spec).alias("row")))
+
+
+def row_count_gate(classified: DataFrame, spec: specs.TableSpec, messages: DataFrame) -> DataFrame:
+    """Per file: typed rows of the table and messages published for it; an empty table publishes nothing."""
+    typed = (classified.filter(F.col("reason").isNull()).groupBy("path")
+             .agg(F.count(F.lit(1)).alias("typed_rows")))
+    sent = (messages.filter(F.col("topic") == spec.topic).groupBy("path")
+            .agg(F.count(F.lit(1)).alias("published")))
+    members = classified.select("path").distinct()
+    return (members.join(typed, "path", "left").join(sent, "path", "left")
+            .select("path", F.lit(spec.name).alias("table_name"),
+                    F.coalesce("typed_rows", F.lit(0)).cast("bigint").alias("typed_rows"),
+                    F.coalesce("published", F.lit(0)).cast("bigint").alias("published"))
+            .withColumn("gate_open", F.col("typed_rows") > 0))
+
+
+def json_roundtrip(classified: DataFrame, spec: specs.TableSpec) -> DataFrame:
+    """Parse every outgoing message back and compare it with its typed row.
+
+    One row per file: messages, how many parse back to their row, the value
+    length range and field count range.  Non-finite numbers, which the JSON
+    leaves out, compare as absent.
+    """
+    typed = classified.filter(F.col("reason").isNull())
+    value = row_json(spec)
+    back = F.from_json(value, "map<string,variant>")
+    checks = []
+    for i, (name, kind) in enumerate(spec.columns):
+        c = F.when(F.lit(i) < F.col("width"), F.col("c_" + name))
+        if kind == "double":
+            c = F.when(~F.isnan(c) & ~c.isin(float("inf"), float("-inf")), c)
+        ddl = {"int": "int", "double": "double", "boolean": "boolean"}.get(kind, "string")
+        checks.append(F.try_variant_get(back[name], "$", ddl).eqNullSafe(c))
+    for_surplus = F.forall(F.col("surplus"), lambda s: F.try_variant_get(back[s["name"]], "$", "string")
+                           .eqNullSafe(s["value"]))
+    same = F.lit(True)
+    for c in checks:
+        same = same & c
+    same = same & for_surplus
+    rows = typed.select("path", value.alias("_v"), same.alias("_same"))
+    return rows.groupBy("path").agg(
+        F.lit(spec.topic).alias("topic"),
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("_same").alias("round_trips"),
+        F.min(F.length("_v")).alias("min_length"),
+        F.max(F.length("_v")).alias("max_length"),
+        F.min(F.size(F.json_object_keys("_v"))).alias("min_fields"),
+        F.max(F.size(F.json_object_keys("_v"))).alias("max_fields"),
+    )

@@ -351,3 +351,20 @@ def ingest_and_verify(spark, base, run_date: dt.date | None = None, as_of=DEFAUL
     out = out_dir or fresh_dir(spark, "daily")
     return daily_run(spark, catalog.expected_files(spark, base), catalog.envelope_files(spark, base),
                      catalog.log_records(spark, base), run_date, as_of, lookback, out)
+
+
+def row_count_gate(spark, base):
+    """Typed rows and published messages per file and table; tables without rows publish nothing."""
+    from ledgerline.operators import publish
+
+    run = _run(spark, base, staged=True)
+    msgs = run.messages
+    return union_all([publish.row_count_gate(run.classified[t.name], t, msgs) for t in specs.TABLES])
+
+
+def json_roundtrip(spark, base):
+    """Every outgoing message parsed back and compared with its typed row, per file and topic."""
+    from ledgerline.operators import publish
+
+    run = _run(spark, base, staged=True)
+    return union_all([publish.json_roundtrip(run.classified[t.name], t) for t in specs.TABLES])

@@ -163,3 +163,13 @@ def test_member_above_json_string_cap(spark):
     scan = run.scan.select("kind", F.length("body").alias("n")).collect()
     assert [(r["kind"], r["n"]) for r in scan] == [("string", len(body))]
     assert run.typed("num").count() == 2_200_000
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_every_message_parses_back_to_its_row(spark, data_dir, folder):
+    from ledgerline.plans import queries as Q
+
+    for r in Q.json_roundtrip(spark, f"{data_dir}/{folder}").collect():
+        assert r["round_trips"] == r["messages"], r
+    gate = Q.row_count_gate(spark, f"{data_dir}/{folder}").collect()
+    assert all(r["typed_rows"] == r["published"] for r in gate)

@@ -1,4 +1,7 @@
 import datetime as dt
+import math
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -107,3 +110,108 @@ def test_dead_letters(spark):
     assert got[("tag_info", 1)]["message_payload"] == "/0E="
     assert got[("tag_info", 2)]["message_payload"] is None
     assert got[("financial_numbers", 0)]["failed_at"] == "2024-04-01T00:00:00.000000"
+
+
+def _python_status(value):
+    """Decode status by Python's json module: NaN/Infinity accepted, last repeated name wins,
+    text after the value rejected."""
+    import json
+
+    if value is None:
+        return "null_value", None
+    try:
+        text = bytes(value).decode("utf-8")
+    except UnicodeDecodeError:
+        return "not_utf8", None
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return "not_json", None
+    if not isinstance(obj, dict):
+        return "not_object", None
+    return "ok", sorted(obj)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decode_matches_python_json(spark, data_dir, folder):
+    from ledgerline.sources import catalog
+
+    msgs = catalog.filing_messages(spark, f"{data_dir}/{folder}")
+    want = {}
+    for r in msgs.select("topic", "partition", "offset", "value").toLocalIterator():
+        want[(r["topic"], r["partition"], r["offset"])] = _python_status(r["value"])
+    got = {(r["topic"], r["partition"], r["offset"]): (r["status"], r["field_names"])
+           for r in M.decode_messages(msgs).collect()}
+    assert got == want
+
+
+def _qtrs(v, present):
+    if not present or v is None or v == "":
+        return None
+    if isinstance(v, bool):
+        return int(v)
+    if isinstance(v, (int, float)):
+        if isinstance(v, float) and (math.isnan(v) or math.isinf(v)):
+            return 0
+        t = math.trunc(v)
+        return t if -2**31 <= t < 2**31 else 0
+    if isinstance(v, str):
+        s = v.strip()
+        if s and (s.isascii() and (s.lstrip("+-").isdigit() and len(s) - len(s.lstrip("+-")) <= 1)):
+            t = int(s)
+            return t if -2**31 <= t < 2**31 else 0
+    return 0
+
+
+def _value(v, present):
+    from tests.brute import NUMBER
+
+    if not present or v is None or v == "":
+        return None
+    if isinstance(v, bool):
+        return 1.0 if v else None
+    if isinstance(v, (int, float)):
+        return float(v)
+    if isinstance(v, str) and NUMBER.match(v.strip()):
+        return float(v.strip())
+    return None
+
+
+def _ddate(v):
+    import re
+
+    if isinstance(v, str) and re.fullmatch(r"[0-9]{8}", v) and v[:4] != "0000":
+        try:
+            return dt.date(int(v[:4]), int(v[4:6]), int(v[6:]))
+        except ValueError:
+            return None
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_normalize_num_matches_brute_force(spark, data_dir, folder):
+    import json
+
+    from ledgerline.sources import catalog
+
+    msgs = catalog.filing_messages(spark, f"{data_dir}/{folder}").filter("topic = 'financial_numbers'")
+    want = {}
+    for r in msgs.toLocalIterator():
+        status, _ = _python_status(r["value"])
+        if status != "ok":
+            continue
+        obj = json.loads(bytes(r["value"]).decode("utf-8"))
+        want[(r["partition"], r["offset"])] = (_qtrs(obj.get("qtrs"), "qtrs" in obj),
+                                               _value(obj.get("value"), "value" in obj), _ddate(obj.get("ddate")),
+                                               obj.get("adsh") if isinstance(obj.get("adsh"), str) else None)
+    got = {}
+    for r in M.normalize_num(M.decode(msgs), AS_OF).collect():
+        a = r["adsh"] if r["adsh"] is None or not r["adsh"].startswith(("{", "[")) else None
+        got[(r["kafka_metadata"]["partition"], r["kafka_metadata"]["offset"])] = (r["qtrs"], r["value"], r["ddate"], a)
+    assert set(got) == set(want)
+    for k, (q, v, d, a) in want.items():
+        gq, gv, gd, ga = got[k]
+        assert gq == q and gd == d, (k, got[k], want[k])
+        assert (gv is None and v is None) or (gv != gv and v != v) or gv == v, (k, got[k], want[k])
+        if a is not None:
+            assert ga == a

@@ -28,7 +28,8 @@ def publish_files(spark: SparkSession, files: DataFrame, out_dir: str, kafka: di
     """
     run = EnvelopeRun(files)
     run.parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    run.lines.persist(StorageLevel.MEMORY_AND_DISK)
+    for df in run.classified.values():
+        df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_topics(run.messages, f"{out_dir}/topics", kafka=kafka)
         reports = {
@@ -41,7 +42,8 @@ def publish_files(spark: SparkSession, files: DataFrame, out_dir: str, kafka: di
         for name, df in reports.items():
             df.write.mode("overwrite").parquet(f"{out_dir}/reports/{name}")
     finally:
-        run.lines.unpersist()
+        for df in run.classified.values():
+            df.unpersist()
         run.parsed.unpersist()
     return spark.read.parquet(f"{out_dir}/reports/run_summary")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,8 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the work root for one run of one job."""
     path = f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        # Local folders are made here; other file systems are made by Spark's writers.
+        os.makedirs(parsed.path, exist_ok=True)
     return path

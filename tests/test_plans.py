@@ -1,6 +1,7 @@
 """Physical-plan checks: no Python in the hot path, pushed filters, bounded windows."""
 
 import datetime as dt
+import os
 
 from ledgerline.plans import queries as Q
 from ledgerline.plans.envelopes import EnvelopeRun
@@ -42,3 +43,11 @@ def test_lookup_filter_reaches_the_scan(spark, data_dir, scratch):
 def test_top_k_per_group_is_limited_before_the_shuffle(spark, data_dir):
     text = plan(Q.busiest_keys(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in text
+
+
+def test_fresh_dir_makes_local_folders_from_file_uris(monkeypatch, scratch):
+    from ledgerline import session as sess
+    monkeypatch.setattr(sess, "work_root", lambda spark: f"file:{scratch}")
+    path = sess.fresh_dir(None, "run")
+    assert path.startswith(f"file:{scratch}/run-")
+    assert os.path.isdir(path[len("file:"):])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import jsonvalue as J
@@ -66,12 +66,15 @@ def freshness_check(logs: DataFrame, as_of: dt.datetime, lookback: dt.timedelta
 
 
 def latest_records(logs: DataFrame, n: int = 5) -> DataFrame:
-    """The n documents with the greatest _id, rank 1 being the newest."""
-    top = logs.orderBy(F.col("_id").desc()).limit(n)
-    from pyspark.sql import Window
+    """The n documents with the greatest _id, rank 1 being the newest.
 
-    return top.select(F.row_number().over(Window.orderBy(F.col("_id").desc())).cast("int").alias("rank"),
-                      "_id", "doc")
+    `row_number() <= n` is planned as a per-partition top-n before the single
+    final exchange, so only n rows per input partition meet in one task; an
+    orderBy/limit under a later aggregate would sort the whole collection.
+    """
+    ranked = logs.select(F.row_number().over(Window.orderBy(F.col("_id").desc())).cast("int").alias("rank"),
+                         "_id", "doc")
+    return ranked.filter(F.col("rank") <= n)
 
 
 def validation_gate(logs: DataFrame, n: int = 5) -> DataFrame:
@@ -84,9 +87,18 @@ def validation_gate(logs: DataFrame, n: int = 5) -> DataFrame:
 
 
 def daily_log_check(logs: DataFrame, as_of: dt.datetime, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
-    """Freshness and validation of the collection in one row."""
-    return (freshness_check(logs, as_of, lookback).crossJoin(validation_gate(logs))
-            .select("recent", "fresh", "checked", "valid", "invalid", "passed"))
+    """Freshness and validation of the collection in one row.
+
+    Both checks are one-row aggregates; they are stacked and folded with
+    `max` (each column is non-NULL in exactly one of the two rows).
+    """
+    names = ["recent", "fresh", "checked", "valid", "invalid", "passed"]
+    fresh = freshness_check(logs, as_of, lookback)
+    gate = validation_gate(logs)
+    both = (fresh.select(*[F.col(c) if c in fresh.columns else F.lit(None).alias(c) for c in names])
+            .unionByName(gate.select(*[F.col(c) if c in gate.columns else F.lit(None).alias(c) for c in names]),
+                         allowMissingColumns=False))
+    return both.agg(*[F.max(c).alias(c) for c in names])
 
 
 # DuckDB statement of the five newest documents, for tests.

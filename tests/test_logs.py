@@ -47,3 +47,13 @@ def test_validation_gate(spark):
     assert (r["checked"], r["valid"], r["invalid"], r["passed"]) == (5, 4, 1, False)
     latest = [row["rank"] for row in logs.latest_records(frame(spark, newest_bad)).collect()]
     assert sorted(latest) == [1, 2, 3, 4, 5]
+
+
+def test_daily_log_check_combines_both_checks(spark):
+    as_of = dt.datetime(2024, 3, 1, 12, 10, tzinfo=UTC)
+    docs = [GOOD % "2024-03-01 12:05:00"] * 2 + [GOOD % "2024-02-01 00:00:00"] * 4
+    r = logs.daily_log_check(frame(spark, docs), as_of).collect()
+    assert len(r) == 1
+    assert r[0].asDict() == {"recent": 2, "fresh": True, "checked": 5, "valid": 5, "invalid": 0, "passed": True}
+    stale = logs.daily_log_check(frame(spark, [GOOD % "2024-02-01 00:00:00", "{bad"]), as_of).first().asDict()
+    assert stale == {"recent": 0, "fresh": False, "checked": 2, "valid": 1, "invalid": 1, "passed": False}

@@ -43,10 +43,15 @@ def write_dead_letters(dead: DataFrame, path: str, mode: str = "overwrite", kafk
 def write_collection(records: DataFrame, path: str, lookup: tuple = (), mode: str = "overwrite") -> None:
     """Write a collection clustered on its lookup columns.
 
-    Range partitioning on the first lookup column and sorting within files on
-    all of them gives Parquet min/max statistics that skip row groups for
-    point and range lookups on those columns.
+    Range partitioning on the lookup columns and sorting within files on them
+    gives Parquet min/max statistics that skip row groups for point and range
+    lookups on those columns.  The range bounds also take the source message's
+    (partition, offset) when the records carry it, so one lookup key holding a
+    large share of the rows is cut across many files instead of one task.
     """
     if lookup:
-        records = records.repartitionByRange(lookup[0]).sortWithinPartitions(*lookup)
+        order = [F.col(c) for c in lookup]
+        if "kafka_metadata" in records.columns:
+            order += [F.col("kafka_metadata.partition"), F.col("kafka_metadata.offset")]
+        records = records.repartitionByRange(*order).sortWithinPartitions(*order)
     records.write.mode(mode).parquet(path)

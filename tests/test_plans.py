@@ -51,3 +51,31 @@ def test_fresh_dir_makes_local_folders_from_file_uris(monkeypatch, scratch):
     path = sess.fresh_dir(None, "run")
     assert path.startswith(f"file:{scratch}/run-")
     assert os.path.isdir(path[len("file:"):])
+
+
+def test_hot_lookup_key_is_spread_over_many_files(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from ledgerline.sources import sinks
+
+    # One filing holds most rows; the writer must still cut it into several sorted files.
+    rows = (spark.range(0, 4000)
+            .select(F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.concat(F.lit("a"), (F.col("id") % 7)
+                                                                                 .cast("string"))).alias("adsh"),
+                    F.lit("Assets").alias("tag"), F.lit(None).cast("date").alias("ddate"),
+                    F.struct(F.lit("fin").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                             F.lit(0).cast("bigint").alias("timestamp")).alias("kafka_metadata")))
+    path = f"{scratch}/num_data"
+    # Small input: keep AQE from merging the range partitions back into one.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        sinks.write_collection(rows, path, ("adsh", "tag", "ddate"))
+    finally:
+        spark.conf.set(key, before)
+    back = spark.read.parquet(path)
+    assert back.count() == 4000
+    per_file = back.filter(F.col("adsh") == "hot").groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) > 1
+    assert max(r["count"] for r in per_file) < 3200

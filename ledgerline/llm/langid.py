@@ -21,6 +21,8 @@ DIMENSIONS = 4096
 CENTROIDS = 4
 # The clustering takes about this many texts of each language, chosen by a hash of their id.
 TEXTS_PER_LANGUAGE = 500
+# Languages that can be learned, the most frequent ones first.
+LANGUAGES = 1000
 # A text is rejected if its cosine is below this share of the least usual cosine in the sample of its language.
 NEARNESS = 0.1
 UNDETERMINED = "und"
@@ -95,9 +97,10 @@ def cluster(vectors: np.ndarray, n: int) -> np.ndarray:
 def fit(labelled: DataFrame) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
     """IDF, and each centroid's language, vector and least cosine, from (doc_id, text, lang) rows."""
     idf = inverse_frequencies(labelled.select("text"))
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
+    sizes = (labelled.groupBy("lang").agg(F.count("*").alias("size"))
+             .orderBy(F.desc("size"), "lang").limit(LANGUAGES))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.join(sizes, "lang").filter(share * F.col("size") < TEXTS_PER_LANGUAGE)
+    sample = labelled.join(F.broadcast(sizes), "lang").filter(share * F.col("size") < TEXTS_PER_LANGUAGE)
 
     def centroids(texts: pd.DataFrame) -> pd.DataFrame:
         counts = [c for c in map(gram_counts, texts.sort_values("doc_id").text) if c is not None]

@@ -10,24 +10,32 @@ array whose second element is a sentinel.  Everything is a native expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from ledgerline.functions.text import INT_MAX, INT_MIN, INTEGER_PATTERN, NUMBER_PATTERN, compact_date, strip
 
 # Jackson caps one JSON string at 20 million characters unless told otherwise.
-LARGE_STRINGS = {"maxStringLen": "2147483647", "allowSingleQuotes": "false"}
-STRICT = {"allowSingleQuotes": "false"}
+STRICT = {"maxStringLen": "2147483647", "allowSingleQuotes": "false"}
 
 # Sentinel appended after a value to prove nothing but white space follows it.
 _SENTINEL_JSON = '"\\u0000ledgerline:end"'
 _SENTINEL = "\x00ledgerline:end"
 
 
-def is_alone(text: Column, options: dict | None = None) -> Column:
+def accept_repeated_names(df: DataFrame) -> None:
+    """Let the session's variant reader take objects that repeat a name, at any depth.
+
+    Spark has a session setting for this and no reader option.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def is_alone(text: Column) -> Column:
     """True if `text` is exactly one JSON value with only white space around it."""
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")),
-                          "array<string>", options or STRICT)
+                          "array<string>", STRICT)
     return F.coalesce((F.size(wrapped) == 2) & (F.get(wrapped, 1) == F.lit(_SENTINEL)), F.lit(False))
 
 
@@ -53,12 +61,14 @@ def decode_frame(df, value: str = "value"):
     every filter pushed through the projection, but never into a generator.
     """
     text = F.col(value).cast("string")
+    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
     parsed = F.struct(
         text.alias("text"),
         F.from_json(text, "map<string,variant>", STRICT).alias("_raw"),
-        is_alone_object_text(text, STRICT).alias("_alone"),
+        F.when(is_object, is_alone_object(text)).otherwise(is_alone(text)).alias("_alone"),
         F.is_valid_utf8(text).alias("_utf8"),
     )
+    accept_repeated_names(df)
     staged = df.select("*", F.inline_outer(F.array(parsed)))
     raw = F.col("_raw")
     unique = F.size(F.array_distinct(F.map_keys(raw))) == F.size(raw)
@@ -190,37 +200,16 @@ def date_text(v: Column) -> Column:
     return F.when(json_type(v) == "string", compact_date(F.variant_get(v, "$", "string")))
 
 
-def fields_to_json(fields: Column) -> Column:
-    """The JSON object text of a map<string,variant>."""
-    return F.to_json(fields)
-
-
-def is_alone_object_text(text: Column, options: dict | None = None) -> Column:
-    """True if `text` is one JSON value followed by nothing but white space.
-
-    Built for very large texts: the value is skipped by the parser, never copied.
-    """
-    from pyspark.sql.types import IntegerType, StructField, StructType
-
-    schema = StructType([StructField(_SENTINEL, IntegerType())])
-    wrapped = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("," + _SENTINEL_JSON + ":0}")),
-                          schema, options or LARGE_STRINGS)
-    return F.coalesce(wrapped.getField(_SENTINEL) == 0, F.lit(False))
-
-
-def raw_value_kind(text: Column, key: Column) -> Column:
-    """JSON type of the last top-level value named `key`, read from the raw text.
+def is_alone_object(text: Column) -> Column:
+    """True if `text` is exactly one JSON object with only white space around it.
 
-    Used only when a document is too large for the variant reader.  It looks at
-    the first character after the name and its colon.
+    The text stands in an array before a last object that holds the sentinel;
+    anything after the first object makes a third element or breaks the array.
+    The parser skips the fields, so a very large text is never copied.
     """
-    quoted = F.to_json(F.array(key))
-    token = F.substring(quoted, 2, F.length(quoted) - 2)
-    pattern = F.concat(F.lit("\\Q"), token, F.lit("\\E\\s*:\\s*(.)"))
-    first = F.element_at(F.regexp_extract_all(text, pattern, F.lit(1)), -1)
-    return (F.when(first == '"', F.lit("string")).when(first == "{", F.lit("object"))
-            .when(first == "[", F.lit("array")).when(first.isin("t", "f"), F.lit("boolean"))
-            .when(first == "n", F.lit("null")).when(first.isNotNull(), F.lit("number")))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",{" + _SENTINEL_JSON + ":0}]")),
+                          ArrayType(StructType([StructField(_SENTINEL, IntegerType())])), STRICT)
+    return F.coalesce((F.size(wrapped) == 2) & (F.get(wrapped, 1).getField(_SENTINEL) == 0), F.lit(False))
 
 
 def prefix_date_text(c: Column) -> Column:

@@ -19,10 +19,10 @@ WHITESPACE = (
 
 # A number as text: optional sign, digits with an optional point and exponent,
 # or inf / infinity / nan in any case.
-NUMBER_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))$"
+NUMBER_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\z"
 
 # An integer as text: optional sign and ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Text that counts as a true flag, compared in lower case.
 TRUE_WORDS = ("true", "1", "yes", "t", "y")

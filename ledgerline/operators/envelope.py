@@ -34,8 +34,8 @@ def parse_envelopes(files: DataFrame) -> DataFrame:
     object and nothing but white space around it.  `members` lists the
     object's names in file order, the last value winning for a repeated name;
     `body` is the decoded text for string members.  Bodies of any length are
-    exact: the reader's string cap is lifted, and when a file is too large for
-    the variant reader the member kinds are read from the raw text instead.
+    exact: the reader's string cap is lifted.  A readable file that is too large
+    for the variant reader, which tells the kinds, fails the job with its path.
 
     Each parse runs once, in its own projection; the member array is then
     assembled from the parsed columns.  Consumers reach members through
@@ -43,18 +43,20 @@ def parse_envelopes(files: DataFrame) -> DataFrame:
     columns: Spark copies a projected expression into every filter pushed
     through it, which would repeat the JSON parse.
     """
+    J.accept_repeated_names(files)
     text = F.col("content").cast("string")
     parsed = files.select(
         "path", "modification_time", "length", text.alias("_text"),
     ).select(
         "path", "modification_time", "length", "_text",
-        F.from_json(F.col("_text"), "map<string,string>", J.LARGE_STRINGS).alias("_strings"),
-        F.from_json(F.col("_text"), "map<string,variant>", J.LARGE_STRINGS).alias("_variants"),
-        J.is_alone_object_text(F.col("_text")).alias("_alone"),
+        F.from_json(F.col("_text"), "map<string,string>", J.STRICT).alias("_strings"),
+        F.from_json(F.col("_text"), "map<string,variant>", J.STRICT).alias("_variants"),
+        J.is_alone_object(F.col("_text")).alias("_alone"),
         F.is_valid_utf8(F.col("_text")).alias("_utf8"),
     )
-    kinds = F.when(F.col("_variants").isNotNull(), F.transform(F.map_values("_variants"), J.json_type)).otherwise(
-        F.transform(F.map_keys("_strings"), lambda k: J.raw_value_kind(F.col("_text"), k)))
+    too_large = F.col("_variants").isNull() & F.col("_strings").isNotNull() & F.col("_alone")
+    kinds = F.when(too_large, F.raise_error(F.concat(F.lit("too large to tell member kinds: "), F.col("path")))
+                   .cast("array<string>")).otherwise(F.transform(F.map_values("_variants"), J.json_type))
     readable = F.coalesce((F.col("length") > 0) & F.col("_utf8") & F.col("_strings").isNotNull() & F.col("_alone"),
                           F.lit(False))
     cols = parsed.select(

@@ -35,6 +35,7 @@ def _integer_like(v: Column) -> Column:
 
 def record_contract(logs: DataFrame) -> DataFrame:
     """Failing contract fields of every document, in contract order; ['doc'] if not an object."""
+    J.accept_repeated_names(logs)
     fields = _doc_fields(F.col("doc"))
     checks = []
     for name in CONTRACT_ORDER:
@@ -53,6 +54,7 @@ def cutoff_text(as_of: dt.datetime, lookback: dt.timedelta = DEFAULT_LOOKBACK) -
 
 def recent_filter(logs: DataFrame, as_of: dt.datetime, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
     """Documents whose current_time text is at or after the cutoff, compared as text."""
+    J.accept_repeated_names(logs)
     v = _doc_fields(F.col("doc"))[TIME_FIELD]
     stamp = F.when(J.json_type(v) == "string", F.variant_get(v, "$", "string"))
     return (logs.select("_id", stamp.alias("current_time"))

@@ -28,6 +28,9 @@ def row_json(spec: specs.TableSpec) -> Column:
     return F.concat(F.lit("{"), inner, F.lit("}"))
 
 
+MESSAGE_SCHEMA = "topic string, key string, value string, path string, line_no int"
+
+
 def outgoing_messages(classified: DataFrame, spec: specs.TableSpec) -> DataFrame:
     """One message per typed row: topic, key, value, path, line_no."""
     key = F.col("c_adsh") if spec.keyed else F.lit(None).cast("string")

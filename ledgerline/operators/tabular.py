@@ -25,14 +25,15 @@ def _declared() -> Column:
         F.col("table_name")]
 
 
-def _dedupe_surplus(declared: Column, surplus: Column) -> Column:
-    """Suffix _2, _3 ... to a surplus name already used by an earlier bound column."""
-    def rename(name: Column, j: Column) -> Column:
-        earlier = F.concat(declared, F.slice(surplus, 1, j))
-        seen = F.size(F.filter(earlier, lambda y: y == name))
-        return F.when(seen == 0, name).otherwise(F.concat(name, F.lit("_"), (seen + 1).cast("string")))
+def _with_surplus(declared: Column, surplus: Column) -> Column:
+    """Declared and surplus names; a surplus name already given gets the first free suffix of _2, _3 ..."""
+    def add(given: Column, name: Column) -> Column:
+        suffixed = F.transform(F.sequence(F.lit(2), F.size(given) + 2),
+                               lambda k: F.concat(name, F.lit("_"), k.cast("string")))
+        free = F.filter(F.concat(F.array(name), suffixed), lambda n: ~F.array_contains(given, n))
+        return F.concat(given, F.array(F.get(free, 0)))
 
-    return F.transform(surplus, rename)
+    return F.aggregate(surplus, declared, add)
 
 
 def member_headers(members: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def member_headers(members: DataFrame) -> DataFrame:
     n = F.col("width")
     surplus = F.slice(F.col("header"), d + 1, F.greatest(n - d, F.lit(0)))
     bound = (F.when(n <= d, F.slice(_declared(), 1, n))
-             .otherwise(F.concat(_declared(), _dedupe_surplus(_declared(), surplus))))
+             .otherwise(_with_surplus(_declared(), surplus)))
     renamed = F.filter(F.sequence(F.lit(1), F.least(n, d)),
                        lambda i: F.element_at(F.col("header"), i) != F.element_at(_declared(), i))
     return (df.withColumn("bound", F.when(F.col("header").isNotNull(), bound))

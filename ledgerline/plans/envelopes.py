@@ -56,7 +56,7 @@ class EnvelopeRun:
         if self.stage_dir:
             target = f"{self.stage_dir}/lines"
             lines.write.mode("overwrite").partitionBy("table_name").parquet(target)
-            lines = self.files.sparkSession.read.parquet(target)
+            lines = self.files.sparkSession.read.schema(lines.schema).parquet(target)
         return lines
 
     @cached_property

@@ -9,8 +9,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline import specs
 from ledgerline.operators import logs
@@ -48,16 +50,35 @@ def publish_files(spark: SparkSession, files: DataFrame, out_dir: str, kafka: di
     return spark.read.parquet(f"{out_dir}/reports/run_summary")
 
 
+COMMIT_COLUMNS = ("group_id", "topic", "partition", "committed_offset", "committed_at")
+
+
+def _earlier(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What earlier runs wrote to `path`, empty before the first one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def resume_group(spark: SparkSession, messages: DataFrame, offsets: DataFrame, stored: DataFrame, out_dir: str,
                  group: str, as_of: dt.datetime) -> DataFrame:
     """Load what a consumer group has not committed yet, then commit the new positions.
 
-    Commits are appended only after the collections are written, so a crash
-    in between re-reads those messages instead of losing them.
+    Earlier runs into `out_dir` count: their commits tell where to go on, and
+    their submissions are stored ones.  Commits are appended only after the
+    collections are written, so a crash in between re-reads those messages
+    instead of losing them.
     """
-    selected = M.resume_selection(M.distinct_messages(messages), offsets, group)
-    LoadRun(selected, stored, as_of).write(f"{out_dir}/load")
-    read = spark.read.parquet(f"{out_dir}/load/outcomes").select(*M.MESSAGE_ID)
+    earlier = _earlier(spark, f"{out_dir}/commits", offsets.select(*COMMIT_COLUMNS).schema)
+    done = _earlier(spark, f"{out_dir}/load/collections/{specs.SUB.collection}",
+                    stored.select("adsh").schema)
+    known = offsets.select(*COMMIT_COLUMNS).unionByName(earlier)
+    selected = M.resume_selection(M.distinct_messages(messages), known, group)
+    run = LoadRun(selected, stored.select("adsh").unionByName(done), as_of)
+    read = run.write(f"{out_dir}/load").select(*M.MESSAGE_ID)
     commits = (read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
                .select(F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
                        F.lit(as_of).cast("timestamp").alias("committed_at")))
@@ -71,18 +92,18 @@ def replay(spark: SparkSession, messages: DataFrame, topics: list[str], from_ts:
     wanted = [t for t in dict.fromkeys(topics) if t in specs.MAPPED_TOPICS]
     selected = M.replay_selection(M.distinct_messages(messages), wanted, from_ts)
     empty = spark.createDataFrame([], "adsh string")
-    LoadRun(selected, empty, as_of).write(f"{out_dir}/replay")
-    return spark.read.parquet(f"{out_dir}/replay/outcomes")
+    return LoadRun(selected, empty, as_of).write(f"{out_dir}/replay", mode="overwrite")
 
 
 def load_topics(spark: SparkSession, messages: DataFrame, stored: DataFrame, topics: list[str], out_dir: str,
                 as_of: dt.datetime) -> DataFrame:
-    """Load only the requested mapped topics; unknown names are dropped."""
+    """Load only the requested mapped topics, adding to their collections; unknown names are dropped."""
     wanted = [t for t in dict.fromkeys(topics) if t in specs.MAPPED_TOPICS]
     selected = messages.filter(F.col("topic").isin(*wanted)) if wanted else messages.limit(0)
     run = LoadRun(selected, stored, as_of)
-    run.write(out_dir, collections=[specs.COLLECTION_OF_TOPIC[t] for t in wanted])
-    return spark.read.parquet(f"{out_dir}/outcomes")
+    if not wanted:
+        return run.outcomes
+    return run.write(out_dir, collections=[specs.COLLECTION_OF_TOPIC[t] for t in wanted])
 
 
 def _write_num_collection(spark: SparkSession, run: LoadRun, out_dir: str) -> DataFrame:

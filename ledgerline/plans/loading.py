@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -65,9 +66,13 @@ class LoadRun:
         self.sub_outcomes.unpersist()
         self.decoded.unpersist()
 
-    def write(self, out_dir: str, collections=None, mode: str = "overwrite") -> None:
-        """Write collections, dead letters, outcomes and metrics under `out_dir`."""
-        names = collections or list(specs.COLLECTION_OF_TOPIC.values())
+    def write(self, out_dir: str, collections: list[str] | None = None, mode: str = "append") -> DataFrame:
+        """Write collections, dead letters, outcomes and metrics under `out_dir`; returns this load's outcomes.
+
+        Loads add to what is there.  Without `collections` all five are written.
+        """
+        outcomes = f"{out_dir}/outcomes/load={uuid.uuid4().hex}"
+        names = list(specs.COLLECTION_OF_TOPIC.values()) if collections is None else collections
         lookup = {t.collection: t.lookup for t in specs.TABLES}
         self.cache()
         try:
@@ -75,10 +80,11 @@ class LoadRun:
                 sinks.write_collection(self.collection(name), f"{out_dir}/collections/{name}",
                                        lookup.get(name, ()), mode)
             sinks.write_dead_letters(self.dead_letters, f"{out_dir}/dead_letters", mode)
-            self.outcomes.write.mode(mode).parquet(f"{out_dir}/outcomes")
+            self.outcomes.write.mode(mode).parquet(outcomes)
             self.summary.write.mode(mode).parquet(f"{out_dir}/metrics")
         finally:
             self.release()
+        return self.messages.sparkSession.read.parquet(outcomes)
 
 
 def submission_collection(stored: DataFrame, sub_outcomes: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline import specs
 from ledgerline.operators import filings, logs, manifest
 from ledgerline.operators import messages as M
-from ledgerline.operators import profile
+from ledgerline.operators import profile, publish
 from ledgerline.plans.envelopes import EnvelopeRun, union_all
 from ledgerline.plans.loading import LoadRun, submission_collection
 from ledgerline.session import fresh_dir
@@ -167,7 +167,12 @@ def publish_envelopes(spark, base, out_dir: str | None = None, kafka: dict | Non
 
     out = out_dir or fresh_dir(spark, "publish")
     publish_files(spark, catalog.envelope_files(spark, base), out, kafka)
-    return spark.read.parquet(f"{out}/topics").select("topic", "key", "value", "path", "line_no")
+    return published_messages(spark, out)
+
+
+def published_messages(spark, out_dir: str):
+    """Everything published under `out_dir`, which may be nothing."""
+    return spark.read.schema(publish.MESSAGE_SCHEMA).parquet(f"{out_dir}/topics")
 
 
 def stream_envelopes(spark, base, out_dir: str | None = None, max_files_per_trigger: int | None = None):

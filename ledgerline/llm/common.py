@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from ledgerline.sources.catalog import table
 # Tasks get the library's functions themselves, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(ledgerline)
 
+BITMAP_BITS = 1 << 24
+
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "documents")
@@ -53,3 +56,14 @@ def fold(id_column: str | Column, folds: int) -> Column:
     """The fold of a row: the CRC-32 of its identifier as text, modulo `folds`."""
     key = F.col(id_column) if isinstance(id_column, str) else id_column
     return F.coalesce(F.crc32(key.cast("string").cast("binary")), F.lit(0)) % folds
+
+
+def bitmap(keys: DataFrame) -> np.ndarray:
+    """The column `slot` (0 to BITMAP_BITS - 1) of `keys` as a bitmap of fixed size."""
+    place = F.col("slot") + 1  # Spark's first whole bucket of 4,096 bytes holds the values from 1 on
+    rows = (keys.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    bits = np.zeros(BITMAP_BITS // 8, np.uint8)
+    for r in rows:
+        bits[(r.bucket - 1) * 4096:r.bucket * 4096] = np.frombuffer(r.bits, np.uint8)
+    return bits

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import common
+from ledgerline.llm.common import BITMAP_BITS
 from ledgerline.sources.catalog import table
 
 GRAM_WORDS = 6
-BITMAP_BITS = 1 << 24
 # Odd, so that it has an inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -125,17 +125,6 @@ def benchmark_grams(benchmark: DataFrame, window_words: int, item_id: str, text:
                               f"item {kind}, need int, slot long, gram {CANDIDATE}")
 
 
-def _bitmap(grams: DataFrame) -> np.ndarray:
-    """The fingerprints' slots as a bitmap of BITMAP_BITS bits."""
-    place = F.col("slot") + 1  # Spark's first whole bucket of 4,096 bytes holds the values from 1 on
-    rows = (grams.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
-    bits = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for r in rows:
-        bits[(r.bucket - 1) * 4096:r.bucket * 4096] = np.frombuffer(r.bits, np.uint8)
-    return bits
-
-
 def _listed(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     slot = hashes % np.uint64(BITMAP_BITS)
     return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -204,7 +193,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
     grams = common.materialise(benchmark_grams(benchmark, window_words, item_id, item_text), "benchmark-grams")
     short = [r.need for r in grams.filter(F.col("need") < window_words).select("need").distinct().collect()]
     found = common.materialise(
-        document_grams(docs, _bitmap(grams), window_words, short, id_column, text)
+        document_grams(docs, common.bitmap(grams), window_words, short, id_column, text)
         .withColumn("row", F.monotonically_increasing_id()), "document-grams")
     ours = (found.filter(F.size("grams") > 0).select("row", F.explode("grams").alias("d"))
             .select("row", "d", F.col("d.key").alias("key")))

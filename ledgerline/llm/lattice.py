@@ -4,19 +4,22 @@ The pieces of an existing subword vocabulary get unigram weights from training
 words.  A word's probability is the sum over all ways to spell it with pieces,
 found by a forward recursion over its characters in log space.  A word seen in
 training can also be taken whole, with its discounted frequency; the spellings
-share what the discount leaves.  No piece crosses a word's start, so a text's
-probability is the product of its words' and of its end.
+share what the discount leaves.  In the same way a sentence seen in training can
+be taken whole or word by word.  A text's probability is the product of its
+sentences' and of its end.
 
-Each distinct word is counted and scored once for the whole corpus.  The
-frequent words, a table of bounded size, go to every task; the rest, which no
-single key dominates, are joined to the documents.
+Each distinct word and each recurring sentence is counted and scored once for
+the whole corpus.  The frequent ones, a table of bounded size, go to every task;
+the rest, which no single key dominates, are joined to the documents.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +31,17 @@ from ledgerline.llm import common
 
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
-# Bounds the table of frequent words: 100,000 words of up to 64 characters.
-FREQUENT_WORDS = 100_000
-FREQUENT_WORD_CHARS = 64
+# A sentence ends after one of these marks before white space, or after so many words.
+SENTENCE_END = re.compile(rb"(?<=[.!?])[ \t-\r]+")
+SENTENCE_WORDS = 32
+# Bounds the table of frequent words and sentences: 100,000 keys of up to 64 characters.
+FREQUENT_TERMS = 100_000
+FREQUENT_TERM_CHARS = 64
 # The pieces' weights are fitted to about so many distinct training words, chosen by hash, in so many rounds.
 FITTED_WORDS = 10_000
 FITTING_ROUNDS = 5
-# A task hands its counts on when it has seen so many different words.
-WORDS_IN_TASK = 300_000
+# A task hands its counts on when it has seen so many different words and sentences.
+TERMS_IN_TASK = 300_000
 LN10 = math.log(10)
 
 
@@ -44,31 +50,42 @@ def words_of(text: str) -> list[str]:
     return [w.decode() for w in text.encode("utf-8", "replace").lower().split()]
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n, n_train) over the whole texts of (text, train) rows."""
+def sentences_of(text: bytes) -> list[bytes]:
+    """Sentences of a lower-cased text, each with a blank before every word, so that none equals a word."""
+    found = []
+    for sentence in SENTENCE_END.split(text):
+        words = sentence.split()
+        found += [b" " + b" ".join(words[i:i + SENTENCE_WORDS]) for i in range(0, len(words), SENTENCE_WORDS)]
+    return found
+
+
+def term_counts(docs: DataFrame) -> DataFrame:
+    """(term, n, n_train) for the words and sentences of the whole texts of (text, train) rows."""
 
     def run(batches):
         counts: tuple[Counter, Counter] = Counter(), Counter()
 
         def handed_on() -> pa.RecordBatch:
-            words = list(counts[0] | counts[1])
+            terms = list(counts[0] | counts[1])
             out = pa.RecordBatch.from_pydict({
-                "word": pa.array([w.decode() for w in words], pa.string()),
-                "n": pa.array([counts[0][w] + counts[1][w] for w in words], pa.int64()),
-                "n_train": pa.array([counts[1][w] for w in words], pa.int64())})
+                "term": pa.array([t.decode() for t in terms], pa.string()),
+                "n": pa.array([counts[0][t] + counts[1][t] for t in terms], pa.int64()),
+                "n_train": pa.array([counts[1][t] for t in terms], pa.int64())})
             for c in counts:
                 c.clear()
             return out
 
         for batch in batches:
             for text, train in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                counts[train].update(text.lower().split())
-                if len(counts[0]) + len(counts[1]) > WORDS_IN_TASK:
+                text = text.lower()
+                counts[train].update(text.split())
+                counts[train].update(sentences_of(text))
+                if len(counts[0]) + len(counts[1]) > TERMS_IN_TASK:
                     yield handed_on()
         yield handed_on()
 
-    return (docs.select(common.utf8("text"), "train").mapInArrow(run, "word string, n long, n_train long")
-            .groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train")))
+    return (docs.select(common.utf8("text"), "train").mapInArrow(run, "term string, n long, n_train long")
+            .groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train")))
 
 
 def _log_add(a: float, b: float) -> float:
@@ -159,28 +176,112 @@ def piece_weights(words: list[str], model: bytes) -> np.ndarray:
     return weights
 
 
+def _discount(once: int, twice: int) -> float:
+    """What each count gives up for unseen cases, from how many cases were seen once and twice."""
+    return once / (once + 2 * twice) if once and twice else 0.5
+
+
+def sentence_key(sentence: bytes) -> bytes:
+    """A short key for a sentence; it holds a blank, so no word equals it."""
+    return b" " + md5(sentence).hexdigest().encode()
+
+
+def add_up(texts: DataFrame, terms: DataFrame, sentences: bool) -> DataFrame:
+    """(id, text_key, train, copies, n, known, base, spelled) for (id, text, train) rows, text being UTF-8.
+
+    Sums the columns known, base and spelled of `terms` over the words of each
+    text, and over its sentences if asked; n is the number of words and
+    n_sentences that of sentences.  Sentences that `terms` lacks add nothing.
+    Rows equal in id and text become one, with their number.
+    """
+    values = ("known", "base", "spelled")
+    top = (terms.filter(F.length("term") <= FREQUENT_TERM_CHARS).orderBy(F.desc("n"), "term").limit(FREQUENT_TERMS)
+           .select("term", *values).toArrow())
+    context = texts.sparkSession.sparkContext
+    frequent = context.broadcast({t.encode(): x for t, *x in zip(*(c.to_pylist() for c in top.columns))})
+    slots = common.bitmap(terms.filter(F.col("term").startswith(" "))
+                          .select(F.conv(F.substring("term", 2, 6), 16, 10).cast("long").alias("slot"))) \
+        if sentences else None
+    listed = context.broadcast(slots)  # of a fixed size
+
+    def run(batches):
+        """A row for each text with the sum of its frequent terms, and one for each other term in it."""
+        table, bits = frequent.value, listed.value
+        for batch in batches:
+            rows, names, times, sums = [], [], [], []
+            for i, text in enumerate(batch.column(1).to_pylist()):
+                text = text.lower()
+                found = Counter(text.split())
+                n, n_sentences, known, base, spelled = sum(found.values()), 0, 0, 0.0, 0.0
+                if sentences:
+                    keys = [sentence_key(s) for s in sentences_of(text)]
+                    n_sentences = len(keys)
+                    for key in keys:
+                        slot = int(key[1:7], 16)
+                        if bits[slot >> 3] >> (slot & 7) & 1:
+                            found[key] += 1
+                for term, k in found.items():
+                    if (x := table.get(term)) is not None:
+                        known += k * x[0]
+                        base += k * x[1]
+                        spelled += k * x[2]
+                    else:
+                        rows.append(i)
+                        names.append(term.decode())
+                        times.append(k)
+                        sums.append(None)
+                rows.append(i)
+                names.append(f" {i}")  # equals no term, so this row joins nothing; one of a batch has this name
+                times.append(0)
+                sums.append({"n": n, "n_sentences": n_sentences, "known": known, "base": base, "spelled": spelled})
+            at = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_pydict({
+                "id": batch.column(0).take(at), "text_key": batch.column(2).take(at),
+                "train": batch.column(3).take(at), "term": pa.array(names, pa.string()),
+                "times": pa.array(times, pa.int32()),
+                "part": pa.array(sums, pa.struct([("n", pa.int64()), ("n_sentences", pa.int64()), ("known", pa.int64()),
+                                                  ("base", pa.float64()), ("spelled", pa.float64())]))})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    parts = (texts.select("id", "text", F.xxhash64("text").alias("text_key"), "train")
+             .mapInArrow(run, f"id {kind}, text_key long, train boolean, term string, times int, part struct<n: long, "
+                              "n_sentences: long, known: long, base: double, spelled: double>"))
+    copies = F.count("part")
+    both = [((F.sum(f"part.{v}") + F.sum(F.coalesce(F.col("times") * F.col(v), F.lit(0)))) / copies).alias(v)
+            for v in values]
+    return (parts.join(terms.select("term", *values), "term", "left").groupBy("id", "text_key", "train")
+            .agg(copies.alias("copies"), *[(F.sum(f"part.{v}") / copies).alias(v) for v in ("n", "n_sentences")], *both))
+
+
 def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     """Scores of all rows of (doc_id, text, train), learned from the rows whose `train` is true.
 
     Returns doc_id, train, n_tokens (words and the text's end), n_known (of
     these, seen in training), train_tokens, base_score (log10 probability under
     smoothed word frequencies) and score (log10 probability under the lattice
-    model).  A null or empty text has its end alone.  Rows equal in id and text
-    have equal scores and all stay.
+    model).  A sentence that stands in one place only is not taken whole there:
+    a training text is no evidence for itself.  A null or empty text has its end
+    alone.  Rows equal in id and text have equal scores and all stay.
     """
     docs = docs.select("doc_id", "text", F.coalesce("train", F.lit(False)).alias("train"))
-    counts = common.materialise(word_counts(docs), "word-counts")
+    sentence = F.col("term").startswith(" ")
+    recurs = (F.col("n") > 1) & (F.col("n_train") > 0)
+    # Sentences that stand in one place count in the totals; their texts are not needed any more.
+    counts = common.materialise(term_counts(docs).select(
+        sentence.alias("sentence"), F.when(~sentence | recurs, F.col("term")).alias("term"), "n", "n_train"), "counts")
     n_texts = docs.filter("train").count()
-    known_words, all_words, once, twice = counts.agg(
-        F.count_if(F.col("n_train") > 0), F.sum("n_train"), F.count_if(F.col("n_train") == 1),
-        F.count_if(F.col("n_train") == 2)).first()
-    total, distinct = (all_words or 0) + n_texts, known_words + (n_texts > 0)
+    seen = {r.sentence: r for r in counts.groupBy("sentence").agg(
+        F.count_if(F.col("n_train") > 0).alias("distinct"), F.sum("n_train").alias("total"),
+        F.count_if(F.col("n_train") == 1).alias("once"), F.count_if(F.col("n_train") == 2).alias("twice")).collect()}
+    known_words, all_words = (seen[False].distinct, seen[False].total) if False in seen else (0, 0)
+    total, distinct = all_words + n_texts, known_words + (n_texts > 0)
     scale = math.log10(total + 0.5 * (distinct + 1))
-    share = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) / float(1 << 30)
-    sample = (counts.filter((F.col("n_train") > 0) & (F.length("word") <= FREQUENT_WORD_CHARS))
-              .filter(share * max(known_words, 1) < FITTED_WORDS).select("word").orderBy("word").toArrow())
-    weights = piece_weights(sample["word"].to_pylist(), model)
-    discount = once / (once + 2 * twice) if once and twice else 0.5
+    words = counts.filter("not sentence")
+    share = F.pmod(F.xxhash64("term"), F.lit(1 << 30)) / float(1 << 30)
+    sample = (words.filter((F.col("n_train") > 0) & (F.length("term") <= FREQUENT_TERM_CHARS))
+              .filter(share * max(known_words, 1) < FITTED_WORDS).select("term").orderBy("term").toArrow())
+    weights = piece_weights(sample["term"].to_pylist(), model)
+    discount = _discount(seen[False].once, seen[False].twice) if known_words else 0.5
     left = discount * known_words / total if known_words else 1.0
 
     def spell(batches):
@@ -191,66 +292,36 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
                 whole = math.log((n - discount) / total) if n else -math.inf
                 scores.append(_log_add(whole, math.log(left) + lattice.word(word)) / LN10)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             ["word", "n", "n_train", "spelled"])
-
-    words = common.materialise(counts.mapInArrow(spell, "word string, n long, n_train long, spelled double"), "words")
-    top = (words.filter(F.length("word") <= FREQUENT_WORD_CHARS).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-           .select("word", "n_train", "spelled").toArrow())
-    base = np.log10(top["n_train"].to_numpy() + 0.5) - scale
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        {w.encode(): x for w, *x in zip(top["word"].to_pylist(), (top["n_train"].to_numpy() > 0).tolist(),
-                                        base.tolist(), top["spelled"].to_pylist())})
-    end = float(n_texts > 0), math.log10(n_texts + 0.5) - scale, math.log10((n_texts + 0.5) / (total + 1))
-
-    def run(batches):
-        """A row for each document with the sum of its frequent words, and one for each other word in it."""
-        known = frequent.value
-        for batch in batches:
-            rows, names, times, sums = [], [], [], []
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                found = Counter(text.lower().split())
-                n, seen, plain, spelled = 1, *end
-                for word, k in found.items():
-                    n += k
-                    if (x := known.get(word)) is not None:
-                        seen += k * x[0]
-                        plain += k * x[1]
-                        spelled += k * x[2]
-                    else:
-                        rows.append(i)
-                        names.append(word.decode())
-                        times.append(k)
-                        sums.append(None)
-                rows.append(i)
-                names.append(f" {i}")  # no word has a blank, so this row joins nothing; one of a batch has this name
-                times.append(0)
-                sums.append((n, int(seen), plain, spelled))
-            at = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0).take(at), "text_key": batch.column(2).take(at),
-                "train": batch.column(3).take(at), "word": pa.array(names, pa.string()),
-                "times": pa.array(times, pa.int32()),
-                "part": pa.array([s and dict(zip(("n", "known", "base", "spelled"), s)) for s in sums],
-                                 pa.struct([("n", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
-                                            ("spelled", pa.float64())]))})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = (docs.select("doc_id", common.utf8("text").alias("text"), F.xxhash64("text").alias("text_key"), "train")
-             .mapInArrow(run, f"doc_id {kind}, text_key long, train boolean, word string, times int, "
-                              "part struct<n: long, known: long, base: double, spelled: double>"))
-    rare = words.select("word", "n_train", "spelled")
-    of_word = F.col("times") * (F.log10(F.col("n_train") + 0.5) - F.lit(scale))
-    copies = F.count("part")
-    summed = (parts.join(rare, "word", "left").groupBy("doc_id", "text_key", "train").agg(
-        copies.alias("copies"), (F.sum("part.n") / copies).cast("long").alias("n_tokens"),
-        ((F.sum("part.known") + F.sum(F.when(F.col("n_train") > 0, F.col("times")).otherwise(0))) / copies)
-        .cast("long").alias("n_known"),
-        ((F.sum("part.base") + F.sum(F.coalesce(of_word, F.lit(0.0)))) / copies).alias("base_score"),
-        ((F.sum("part.spelled") + F.sum(F.coalesce(F.col("times") * F.col("spelled"), F.lit(0.0)))) / copies)
-        .alias("score")))
+                                             ["term", "n", "n_train", "spelled"])
+
+    spelled = common.materialise(
+        words.select("term", "n", "n_train").mapInArrow(spell, "term string, n long, n_train long, spelled double")
+        .select("term", "n", (F.col("n_train") > 0).cast("long").alias("known"),
+                (F.log10(F.col("n_train") + 0.5) - F.lit(scale)).alias("base"), "spelled"), "words")
+
+    terms, by_words = spelled, 0.0
+    if True in seen and seen[True].distinct:
+        given_up, n_sentences = _discount(seen[True].once, seen[True].twice), seen[True].total
+        by_words = math.log10(given_up * seen[True].distinct / n_sentences)
+        # What taking a sentence whole adds to the log probability of taking it word by word.
+        recurring = counts.filter("sentence and term is not null").select(
+            F.struct(F.concat(F.lit(" "), F.md5(F.col("term").cast("binary"))).alias("term"), "n", "n_train").alias("id"),
+            F.substring("term", 2, 1 << 30).cast("binary").alias("text"), F.lit(True).alias("train"))
+        whole = F.log10((F.col("id.n_train") - F.lit(given_up)) / F.lit(float(n_sentences)))
+        more = whole - F.col("spelled") - F.lit(by_words)
+        gains = add_up(recurring, spelled, sentences=False).select(
+            "id.term", "id.n", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"),
+            (F.greatest(more, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(more)))).alias("spelled"))
+        terms = common.materialise(spelled.unionByName(gains), "terms")
+
+    end_base, end = math.log10(n_texts + 0.5) - scale, math.log10((n_texts + 0.5) / (total + 1)) + by_words
+    summed = add_up(docs.select(F.col("doc_id").alias("id"), common.utf8("text").alias("text"), "train"), terms,
+                    sentences=True)
     return (summed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select("doc_id", "train", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                    "base_score", "score"))
+            .select(F.col("id").alias("doc_id"), "train", (F.col("n") + 1).cast("long").alias("n_tokens"),
+                    (F.col("known") + int(n_texts > 0)).cast("long").alias("n_known"),
+                    F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.lit(end_base)).alias("base_score"),
+                    (F.col("spelled") + F.col("n_sentences") * F.lit(by_words) + F.lit(end)).alias("score")))
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

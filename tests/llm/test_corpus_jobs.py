@@ -172,6 +172,39 @@ def test_word_probabilities_sum_over_all_spellings(docs, rows):
         assert abs(r.base_score - base) < 1e-6 * max(1, -base) and r.score < 0
 
 
+def test_text_probability_takes_known_sentences_whole(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], lattice.VOCABULARY), "rb") as f:
+        model = f.read()
+    train = ["The cat sat. A dog ran!", "the cat  sat. Night fell.", "A dog ran! It rained. the cat sat.", "Rain.\nMore rain"]
+    others = ["A dog ran! the cat sat.", "ran dog A! sat cat the.", "", None, "x " * 100]
+    result = {r.doc_id: r.score for r in lattice.score_texts(spark.createDataFrame(
+        [*enumerate(train), *enumerate(others, 10)], "doc_id long, text string").withColumn("train", F.col("doc_id") < 10),
+        model).collect()}
+    words = collections.Counter(w for t in train for w in t.lower().split())
+    pieces = collections.Counter(" ".join(s.split()) for t in train for s in re.split(r"(?<=[.!?])\s+", t.lower()))
+    total = sum(words.values()) + len(train)
+
+    def discount(counts):
+        n = collections.Counter(counts.values())
+        return n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0.5
+
+    d, e = discount(words), discount(pieces)
+    spell = lattice.Lattice(model, lattice.piece_weights(sorted(words), model))
+    by_words = e * len(pieces) / sum(pieces.values())
+
+    def word(w):
+        return max(words[w] - d, 0) / total + d * len(words) / total * np.exp(spell.word(w))
+
+    for i, text in enumerate(others, 10):
+        text = (text or "").lower()
+        sentences = [" ".join(text.split()[k:k + 32]) for k in range(0, 100, 32)] if i == 14 else re.split(r"(?<=[.!?])\s+", text)
+        score = np.log10(by_words * (len(train) + 0.5) / (total + 1))
+        for s in filter(None, sentences):
+            score += np.log10(max(pieces[s] - e, 0) / sum(pieces.values()) + by_words * np.prod([word(w) for w in s.split()]))
+        assert abs(result[i] - score) < 1e-3 * -score, text
+    assert result[10] > result[11] + 5
+
+
 def test_main_text_leaves_out_boilerplate():
     page = """<html><head><title>t</title><script>if (a < b) "</p>"</script></head><body><header>Site</header>
     <nav><a href=x>Home</a></nav><div class="cookie-notice">We use cookies.</div><article><h1>A &amp; B</h1><p>First <b>bold</b>

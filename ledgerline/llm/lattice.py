@@ -17,9 +17,9 @@ from __future__ import annotations
 
 import math
 import os
-import re
 from collections import Counter
 from hashlib import md5
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ from ledgerline.llm import common
 
 VOCABULARY = "piece_bpe_32k.model"
 WORD_START = "▁"
-# A sentence ends after one of these marks before white space, or after so many words.
-SENTENCE_END = re.compile(rb"(?<=[.!?])[ \t-\r]+")
+# A sentence ends after a word that ends in one of these marks, or after so many words.
+SENTENCE_ENDS = b".", b"!", b"?"
 SENTENCE_WORDS = 32
 # Bounds the table of frequent words and sentences: 100,000 keys of up to 64 characters.
 FREQUENT_TERMS = 100_000
@@ -50,12 +50,18 @@ def words_of(text: str) -> list[str]:
     return [w.decode() for w in text.encode("utf-8", "replace").lower().split()]
 
 
-def sentences_of(text: bytes) -> list[bytes]:
-    """Sentences of a lower-cased text, each with a blank before every word, so that none equals a word."""
+def sentences_of(words: list[bytes]) -> list[bytes]:
+    """Sentences of a text's words, each with a blank before every word, so that none equals a word."""
+    text = b" " + b" ".join(words)
+    for end in SENTENCE_ENDS:
+        text = text.replace(end + b" ", end + b"\n ")
     found = []
-    for sentence in SENTENCE_END.split(text):
-        words = sentence.split()
-        found += [b" " + b" ".join(words[i:i + SENTENCE_WORDS]) for i in range(0, len(words), SENTENCE_WORDS)]
+    for sentence in text.split(b"\n") if words else []:
+        if len(sentence) > 2 * SENTENCE_WORDS and sentence.count(b" ") > SENTENCE_WORDS:
+            own = sentence.split()
+            found += [b" " + b" ".join(own[i:i + SENTENCE_WORDS]) for i in range(0, len(own), SENTENCE_WORDS)]
+        else:
+            found.append(sentence)
     return found
 
 
@@ -65,24 +71,21 @@ def term_counts(docs: DataFrame) -> DataFrame:
     def run(batches):
         counts: tuple[Counter, Counter] = Counter(), Counter()
 
-        def handed_on() -> pa.RecordBatch:
-            terms = list(counts[0] | counts[1])
-            out = pa.RecordBatch.from_pydict({
-                "term": pa.array([t.decode() for t in terms], pa.string()),
-                "n": pa.array([counts[0][t] + counts[1][t] for t in terms], pa.int64()),
-                "n_train": pa.array([counts[1][t] for t in terms], pa.int64())})
-            for c in counts:
+        def handed_on():
+            for train, c in enumerate(counts):
+                n = pa.array(list(c.values()), pa.int64())
+                yield pa.RecordBatch.from_pydict({"term": pa.array(list(c), pa.binary()).cast(pa.string()), "n": n,
+                                                  "n_train": n if train else pa.array(np.zeros(len(n), np.int64))})
                 c.clear()
-            return out
 
         for batch in batches:
             for text, train in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                text = text.lower()
-                counts[train].update(text.split())
-                counts[train].update(sentences_of(text))
+                words = text.lower().split()
+                counts[train].update(words)
+                counts[train].update(sentences_of(words))
                 if len(counts[0]) + len(counts[1]) > TERMS_IN_TASK:
-                    yield handed_on()
-        yield handed_on()
+                    yield from handed_on()
+        yield from handed_on()
 
     return (docs.select(common.utf8("text"), "train").mapInArrow(run, "term string, n long, n_train long")
             .groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train")))
@@ -198,7 +201,8 @@ def add_up(texts: DataFrame, terms: DataFrame, sentences: bool) -> DataFrame:
     top = (terms.filter(F.length("term") <= FREQUENT_TERM_CHARS).orderBy(F.desc("n"), "term").limit(FREQUENT_TERMS)
            .select("term", *values).toArrow())
     context = texts.sparkSession.sparkContext
-    frequent = context.broadcast({t.encode(): x for t, *x in zip(*(c.to_pylist() for c in top.columns))})
+    frequent = context.broadcast(({t.encode(): i for i, t in enumerate(top["term"].to_pylist())},
+                                  np.column_stack([top[v].to_numpy().astype(float) for v in values])))
     slots = common.bitmap(terms.filter(F.col("term").startswith(" "))
                           .select(F.conv(F.substring("term", 2, 6), 16, 10).cast("long").alias("slot"))) \
         if sentences else None
@@ -206,51 +210,45 @@ def add_up(texts: DataFrame, terms: DataFrame, sentences: bool) -> DataFrame:
 
     def run(batches):
         """A row for each text with the sum of its frequent terms, and one for each other term in it."""
-        table, bits = frequent.value, listed.value
+        (places, table), bits = frequent.value, listed.value
         for batch in batches:
             rows, names, times, sums = [], [], [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
-                text = text.lower()
-                found = Counter(text.split())
-                n, n_sentences, known, base, spelled = sum(found.values()), 0, 0, 0.0, 0.0
+                words = text.lower().split()
+                found, n_sentences = Counter(words), 0
                 if sentences:
-                    keys = [sentence_key(s) for s in sentences_of(text)]
+                    keys = [sentence_key(s) for s in sentences_of(words)]
                     n_sentences = len(keys)
-                    for key in keys:
-                        slot = int(key[1:7], 16)
-                        if bits[slot >> 3] >> (slot & 7) & 1:
-                            found[key] += 1
-                for term, k in found.items():
-                    if (x := table.get(term)) is not None:
-                        known += k * x[0]
-                        base += k * x[1]
-                        spelled += k * x[2]
-                    else:
-                        rows.append(i)
-                        names.append(term.decode())
-                        times.append(k)
-                        sums.append(None)
-                rows.append(i)
-                names.append(f" {i}")  # equals no term, so this row joins nothing; one of a batch has this name
-                times.append(0)
-                sums.append({"n": n, "n_sentences": n_sentences, "known": known, "base": base, "spelled": spelled})
-            at = pa.array(rows, pa.int64())
+                    slots = [int(key[1:7], 16) for key in keys]
+                    found.update([key for key, x in zip(keys, slots) if bits[x >> 3] >> (x & 7) & 1])
+                at = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
+                n = np.fromiter(found.values(), np.int64, len(found))
+                sums.append((len(words), n_sentences, *np.einsum("i,ij->j", n[at >= 0], table[at[at >= 0]])))
+                others, terms_here = np.flatnonzero(at < 0), list(found)
+                rows += [i] * len(others)
+                names += [terms_here[j] for j in others.tolist()]
+                times.append(n[others])
+            # These names equal no term, so the texts' own rows join nothing; one of a batch has each name.
+            names += [b" %d" % i for i in range(len(sums))]
+            at = pa.array(rows + [*range(len(sums))], pa.int64())
+            own = np.array(sums, float).reshape(-1, 5).T
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column(0).take(at), "text_key": batch.column(2).take(at),
-                "train": batch.column(3).take(at), "term": pa.array(names, pa.string()),
-                "times": pa.array(times, pa.int32()),
-                "part": pa.array(sums, pa.struct([("n", pa.int64()), ("n_sentences", pa.int64()), ("known", pa.int64()),
-                                                  ("base", pa.float64()), ("spelled", pa.float64())]))})
+                "train": batch.column(3).take(at), "term": pa.array(names, pa.binary()).cast(pa.string()),
+                "times": pa.array(np.concatenate([*times, np.zeros(len(sums), np.int64)])),
+                **{k: pa.concat_arrays([pa.nulls(len(rows), pa.float64()), pa.array(x)])
+                   for k, x in zip(("n", "n_sentences", "own_known", "own_base", "own_spelled"), own)}})
 
     kind = texts.schema["id"].dataType.simpleString()
     parts = (texts.select("id", "text", F.xxhash64("text").alias("text_key"), "train")
-             .mapInArrow(run, f"id {kind}, text_key long, train boolean, term string, times int, part struct<n: long, "
-                              "n_sentences: long, known: long, base: double, spelled: double>"))
-    copies = F.count("part")
-    both = [((F.sum(f"part.{v}") + F.sum(F.coalesce(F.col("times") * F.col(v), F.lit(0)))) / copies).alias(v)
+             .mapInArrow(run, f"id {kind}, text_key long, train boolean, term string, times long, n double, "
+                              "n_sentences double, own_known double, own_base double, own_spelled double"))
+    copies = F.count("n")
+    both = [((F.sum(f"own_{v}") + F.sum(F.coalesce(F.col("times") * F.col(v), F.lit(0)))) / copies).alias(v)
             for v in values]
     return (parts.join(terms.select("term", *values), "term", "left").groupBy("id", "text_key", "train")
-            .agg(copies.alias("copies"), *[(F.sum(f"part.{v}") / copies).alias(v) for v in ("n", "n_sentences")], *both))
+            .agg(copies.alias("copies"), (F.sum("n") / copies).alias("n"),
+                 (F.sum("n_sentences") / copies).alias("n_sentences"), *both))
 
 
 def score_texts(docs: DataFrame, model: bytes) -> DataFrame:

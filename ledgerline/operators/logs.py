@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import jsonvalue as J
 from ledgerline.functions.text import INTEGER_PATTERN
 
-# The record contract: fields that must be JSON strings and fields that must be integers, in report order.
-STRING_FIELDS = ("ip", "timestamp", "method", "url", "protocol")
+# The record contract, in report order: these two fields must be integers, the others JSON strings.
 INTEGER_FIELDS = ("status", "bytes")
 TIME_FIELD = "current_time"
 CONTRACT_ORDER = ("ip", "timestamp", "method", "url", "protocol", "status", "bytes", "current_time")
@@ -19,9 +18,15 @@ CONTRACT_ORDER = ("ip", "timestamp", "method", "url", "protocol", "status", "byt
 DEFAULT_LOOKBACK = dt.timedelta(minutes=10)
 
 
-def _doc_fields(doc: Column) -> Column:
-    """The document's top-level fields, NULL unless it is exactly one JSON object."""
-    return F.when(J.is_alone(doc), J.object_fields(doc))
+def _with_fields(logs: DataFrame) -> DataFrame:
+    """_id and the document's top-level fields, NULL unless it is exactly one JSON object.
+
+    The generator keeps the parse in one place; as a plain column it would be
+    copied into every expression and filter that reads a field.
+    """
+    J.accept_repeated_names(logs)
+    doc = F.col("doc")
+    return logs.select("_id", F.explode_outer(F.array(F.when(J.is_alone(doc), J.object_fields(doc)))).alias("fields"))
 
 
 def _integer_like(v: Column) -> Column:
@@ -35,15 +40,14 @@ def _integer_like(v: Column) -> Column:
 
 def record_contract(logs: DataFrame) -> DataFrame:
     """Failing contract fields of every document, in contract order; ['doc'] if not an object."""
-    J.accept_repeated_names(logs)
-    fields = _doc_fields(F.col("doc"))
+    fields = F.col("fields")
     checks = []
     for name in CONTRACT_ORDER:
         v = fields[name]
         ok = _integer_like(v) if name in INTEGER_FIELDS else F.coalesce(J.json_type(v) == "string", F.lit(False))
         checks.append(F.when(~ok, F.lit(name)))
     errors = F.when(fields.isNull(), F.array(F.lit("doc"))).otherwise(F.array_compact(F.array(*checks)))
-    return logs.select("_id", errors.alias("errors"))
+    return _with_fields(logs).select("_id", errors.alias("errors"))
 
 
 def cutoff_text(as_of: dt.datetime, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> str:
@@ -54,10 +58,9 @@ def cutoff_text(as_of: dt.datetime, lookback: dt.timedelta = DEFAULT_LOOKBACK) -
 
 def recent_filter(logs: DataFrame, as_of: dt.datetime, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> DataFrame:
     """Documents whose current_time text is at or after the cutoff, compared as text."""
-    J.accept_repeated_names(logs)
-    v = _doc_fields(F.col("doc"))[TIME_FIELD]
+    v = F.col("fields")[TIME_FIELD]
     stamp = F.when(J.json_type(v) == "string", F.variant_get(v, "$", "string"))
-    return (logs.select("_id", stamp.alias("current_time"))
+    return (_with_fields(logs).select("_id", stamp.alias("current_time"))
             .filter(F.col("current_time") >= F.lit(cutoff_text(as_of, lookback))))
 
 

@@ -233,7 +233,7 @@ def busiest_keys(messages: DataFrame, k: int = 10) -> DataFrame:
 
     d = distinct_messages(messages)
     counts = d.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("messages"))
-    totals = d.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
+    totals = counts.groupBy("topic").agg(F.sum("messages").alias("_total"))
     order = [F.col("messages").desc(), F.col("key").asc_nulls_last()]
     top = first_rows(counts, ["topic"], order, k)
     w = Window.partitionBy("topic").orderBy(*order)

@@ -10,6 +10,7 @@ the job's result as a DataFrame.  Parameters that the daily run would pass
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,16 +212,27 @@ def readme_passthrough(spark, base, as_of=DEFAULT_AS_OF):
     return M.readme_passthrough(_load(spark, base, as_of).decoded, as_of)
 
 
-def unique_insert(spark, base, as_of=DEFAULT_AS_OF):
-    return _load(spark, base, as_of).sub_outcomes.select("partition", "offset", "adsh", "outcome")
+def unique_insert(spark, base, as_of=DEFAULT_AS_OF, out_dir: str | None = None):
+    """Add the submissions that are new to the submission collection; returns every submission's outcome."""
+    run = _load(spark, base, as_of)
+    out = out_dir or fresh_dir(spark, "new-submissions")
+    sinks.write_collection(run.collection(specs.SUB.collection), f"{out}/collections/{specs.SUB.collection}",
+                           specs.SUB.lookup, "append")
+    return run.sub_outcomes.select("partition", "offset", "adsh", "outcome")
 
 
-def dead_letters(spark, base, as_of=DEFAULT_AS_OF):
-    return _load(spark, base, as_of).dead_letters
+def dead_letters(spark, base, as_of=DEFAULT_AS_OF, out_dir: str | None = None):
+    """Send every message that cannot be loaded to its dead-letter topic; returns those messages."""
+    dead = _load(spark, base, as_of).dead_letters
+    sinks.write_dead_letters(dead, f"{out_dir or fresh_dir(spark, 'dead-letters')}/dead_letters", "append")
+    return dead
 
 
-def load_summary(spark, base, as_of=DEFAULT_AS_OF):
-    return _load(spark, base, as_of).summary
+def load_summary(spark, base, as_of=DEFAULT_AS_OF, out_dir: str | None = None):
+    """Count a load's outcomes per topic and add them to the metrics table; returns this load's counts."""
+    metrics = f"{out_dir or fresh_dir(spark, 'metrics')}/metrics/load={uuid.uuid4().hex}"
+    _load(spark, base, as_of).summary.write.parquet(metrics)
+    return spark.read.parquet(metrics)
 
 
 def submission_collection_query(spark, base, as_of=DEFAULT_AS_OF, out_dir: str | None = None):

@@ -57,3 +57,13 @@ def test_daily_log_check_combines_both_checks(spark):
     assert r[0].asDict() == {"recent": 2, "fresh": True, "checked": 5, "valid": 5, "invalid": 0, "passed": True}
     stale = logs.daily_log_check(frame(spark, [GOOD % "2024-02-01 00:00:00", "{bad"]), as_of).first().asDict()
     assert stale == {"recent": 0, "fresh": False, "checked": 2, "valid": 1, "invalid": 1, "passed": False}
+
+
+def test_documents_are_parsed_in_one_place(spark):
+    docs = frame(spark, [GOOD % "2024-01-01 00:00:00"])
+    as_of = dt.datetime(2024, 1, 1, 0, 5, tzinfo=UTC)
+    for result in (logs.record_contract(docs), logs.recent_filter(docs, as_of)):
+        plan = result._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        parsing = [line for line in plan if "from_json" in line]
+        assert len(parsing) == 1 and "Generate explode" in parsing[0] and parsing[0].count("from_json") <= 6
+        assert len(result.collect()) == 1

@@ -4,7 +4,9 @@ A text becomes a normalised TF-IDF vector of its letter n-grams, hashed into a
 fixed number of dimensions.  Each language has several centroids, found by
 clustering a bounded sample of its labelled texts.  The language of the centroid
 with the largest cosine is predicted, and a text far from every centroid is
-marked as rejected.
+marked as rejected.  How far that is depends on the text's length: labelled texts
+that the centroids have not seen show how near known languages come, and, with
+their own language left out, how near a language comes that was never learned.
 """
 
 from __future__ import annotations
@@ -19,12 +21,18 @@ from ledgerline.llm import common
 
 DIMENSIONS = 4096
 CENTROIDS = 4
-# The clustering takes about this many texts of each language, chosen by a hash of their id.
-TEXTS_PER_LANGUAGE = 500
+# About this many texts of each language are sampled, chosen by a hash of their id.
+TEXTS_PER_LANGUAGE = 1000
+# One in so many of them is kept from the clustering to set the limits, if the language has at least LEAST_TEXTS.
+HELD_OUT = 4
+LEAST_TEXTS = 20
 # Languages that can be learned, the most frequent ones first.
 LANGUAGES = 1000
-# A text is rejected if its cosine is below this share of the least usual cosine in the sample of its language.
-NEARNESS = 0.1
+# Limits are set for texts of so many letters; held-out texts are cut to each of these lengths.
+LENGTHS = 2 ** np.arange(1, 13)
+# Share of the texts on either side that may lie beyond what counts as usual.
+UNUSUAL = 0.01
+MARGIN = 0.25
 UNDETERMINED = "und"
 
 
@@ -46,9 +54,8 @@ def _letters() -> np.ndarray:
     return _LETTERS[0]
 
 
-def gram_counts(text: str) -> np.ndarray | None:
-    """Hashed counts of the text's letters, letter pairs and triples; None for a text without letters."""
-    codes = letters_of(text)
+def gram_counts(codes: np.ndarray) -> np.ndarray | None:
+    """Hashed counts of letters, letter pairs and triples in what letters_of() gives; None without letters."""
     if len(codes) < 2:
         return None
     one = codes.astype(np.uint32) * np.uint32(0x9E3779B1)
@@ -70,7 +77,7 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
         seen, n = np.zeros(DIMENSIONS + 1, np.int64), 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                if (counts := gram_counts(text)) is not None:
+                if (counts := gram_counts(letters_of(text))) is not None:
                     seen[:-1] += counts > 0
                     seen[-1] += 1
         at = np.flatnonzero(seen)
@@ -94,28 +101,73 @@ def cluster(vectors: np.ndarray, n: int) -> np.ndarray:
     return centres
 
 
-def fit(labelled: DataFrame) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
-    """IDF, and each centroid's language, vector and least cosine, from (doc_id, text, lang) rows."""
+def rejection_limits(held_out: DataFrame, idf: np.ndarray, names: list[str], centres: np.ndarray) -> dict[str, np.ndarray]:
+    """For each language, the cosine at each of LENGTHS below which a text is rejected.
+
+    The limit lies above the usual cosines of languages left out, by MARGIN of
+    the way to those of the known language.  Where the two overlap, it is the
+    least usual one of the known language.  A language with few held-out texts of a length takes
+    the limit of all languages.
+    """
+    shared = held_out.sparkSession.sparkContext.broadcast((idf, np.array(names), centres))
+
+    def run(batch: pa.RecordBatch) -> dict:
+        idf, names, centres = shared.value
+        rows = []
+        for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            codes, others = letters_of(text), names != lang
+            for k, length in enumerate(LENGTHS.tolist()):
+                if length > len(codes) or (counts := gram_counts(codes[:length])) is None:
+                    break
+                cosines = centres @ vector(counts, idf).astype(np.float32)
+                rows.append((lang, k, float(cosines.max()), float(cosines[others].max()) if others.any() else None))
+        lang, k, known, unlearned = zip(*rows) if rows else ((),) * 4
+        return {"lang": pa.array(lang, pa.string()), "k": pa.array(k, pa.int32()),
+                "known": pa.array(known, pa.float64()), "unlearned": pa.array(unlearned, pa.float64())}
+
+    nearness = common.map_batches(held_out.select("text", "lang"), run, "lang string, k int, known double, unlearned double")
+    usual = {(r.lang, r.k): r for r in nearness.rollup("k", "lang").agg(
+        F.count("*").alias("n"), F.percentile("known", F.lit(UNUSUAL)).alias("known"),
+        F.percentile("unlearned", F.lit(1 - UNUSUAL)).alias("unlearned")).collect()}  # LENGTHS rows for each language
+    limits = {}
+    for name in set(names):
+        found = []
+        for k in range(len(LENGTHS)):
+            everywhere, own = usual.get((None, k)), usual.get((name, k))
+            if everywhere is None:  # no text is as long
+                found.append(found[-1] if found else 0.0)
+                continue
+            known = own.known if own and own.n >= LEAST_TEXTS else everywhere.known
+            unlearned = everywhere.unlearned or 0.0  # null if there is one language only
+            found.append(min(known, unlearned + MARGIN * (known - unlearned)))
+        limits[name] = np.array(found)
+    return limits
+
+
+def fit(labelled: DataFrame) -> tuple[np.ndarray, list[str], np.ndarray, dict[str, np.ndarray]]:
+    """IDF, each centroid's language and vector, and each language's limits, from (doc_id, text, lang) rows."""
     idf = inverse_frequencies(labelled.select("text"))
     sizes = (labelled.groupBy("lang").agg(F.count("*").alias("size"))
              .orderBy(F.desc("size"), "lang").limit(LANGUAGES))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.join(F.broadcast(sizes), "lang").filter(share * F.col("size") < TEXTS_PER_LANGUAGE)
+    held_out = (F.col("size") >= LEAST_TEXTS) & (F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0)
+    sample = common.materialise(
+        labelled.join(F.broadcast(sizes), "lang").filter(share * F.col("size") < TEXTS_PER_LANGUAGE)
+        .select("doc_id", "text", "lang", F.coalesce(held_out, F.lit(False)).alias("held_out")), "language-sample")
 
     def centroids(texts: pd.DataFrame) -> pd.DataFrame:
-        counts = [c for c in map(gram_counts, texts.sort_values("doc_id").text) if c is not None]
+        counts = [c for c in map(gram_counts, map(letters_of, texts.sort_values("doc_id").text)) if c is not None]
         if not counts:
-            return pd.DataFrame({"lang": [], "centroid": [], "least": []})
-        vectors = np.stack([vector(c, idf) for c in counts])
-        centres = cluster(vectors, CENTROIDS)
-        least = np.quantile((vectors @ centres.T).max(axis=1), 0.01)
-        return pd.DataFrame({"lang": texts.lang.iloc[0], "centroid": list(centres.astype(np.float32)), "least": least})
-
-    rows = (sample.select("doc_id", "text", "lang").groupBy("lang")
-            .applyInPandas(centroids, "lang string, centroid array<float>, least double")
+            return pd.DataFrame({"lang": [], "centroid": []})
+        centres = cluster(np.stack([vector(c, idf) for c in counts]), CENTROIDS)
+        return pd.DataFrame({"lang": texts.lang.iloc[0], "centroid": list(centres.astype(np.float32))})
+
+    rows = (sample.filter("not held_out").select("doc_id", "text", "lang").groupBy("lang")
+            .applyInPandas(centroids, "lang string, centroid array<float>")
             .orderBy("lang").collect())  # CENTROIDS rows for each language
-    return (idf, [r.lang for r in rows], np.array([r.centroid for r in rows], np.float32).reshape(-1, DIMENSIONS),
-            np.array([r.least for r in rows]))
+    names = [r.lang for r in rows]
+    centres = np.array([r.centroid for r in rows], np.float32).reshape(-1, DIMENSIONS)
+    return idf, names, centres, rejection_limits(sample.filter("held_out"), idf, names, centres) if names else {}
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -130,14 +182,15 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few vectors of fixed length for each language
 
     def predict(text: str | None) -> tuple[str, float, bool]:
-        idf, names, centres, least = shared.value
-        counts = gram_counts(text) if text and names else None
+        idf, names, centres, limits = shared.value
+        codes = letters_of(text or "")
+        counts = gram_counts(codes) if names else None
         if counts is None:
             return UNDETERMINED, 0.0, True
         cosines = centres @ vector(counts, idf).astype(np.float32)
         best = int(cosines.argmax())
         score = min(max(float(cosines[best]), 0.0), 1.0)
-        return names[best], score, score < NEARNESS * least[best]
+        return names[best], score, bool(score < np.interp(np.log2(len(codes)), np.log2(LENGTHS), limits[names[best]]))
 
     def run(batch: pa.RecordBatch) -> dict:
         names, scores, rejected = zip(*map(predict, batch.column(1).to_pylist()))

@@ -254,3 +254,15 @@ def test_languages_and_quality_of_held_out_texts(spark):
     judged = {r.doc_id: r.accepted for r in quality.classify_quality(df, labels).collect()}
     assert not judged[202] and sum(judged[i] for i in range(200)) >= 198
     assert all(r.accepted for r in quality.classify_quality(df, labels.limit(0)).collect())
+
+
+def test_a_language_never_learned_is_rejected(spark):
+    rng = random.Random(8)
+    # Made-up languages: each has its own syllables of the same letters.  Nothing is learned from the last one.
+    syllables = {lang: ["".join(map(rng.choice, ("bdfgklmnprstvz", "aeiou", "lnrst"))) for _ in range(25)] for lang in "abcde"}
+    rows = [(i, " ".join("".join(rng.choices(syllables[lang], k=rng.randrange(1, 4)))
+                         for _ in range(rng.choice((8, 30, 200)))), lang) for i, lang in enumerate("abcde" * 120)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = langid.identify_languages(df, df.filter("lang <> 'e' and doc_id < 400")).filter("doc_id >= 400").collect()
+    rejected = collections.Counter(rows[r.doc_id][2] for r in found if r.rejected)
+    assert rejected["e"] >= 38 and sum(rejected.values()) - rejected["e"] <= 3  # of 40 and 160

@@ -266,3 +266,21 @@ def test_a_language_never_learned_is_rejected(spark):
     found = langid.identify_languages(df, df.filter("lang <> 'e' and doc_id < 400")).filter("doc_id >= 400").collect()
     rejected = collections.Counter(rows[r.doc_id][2] for r in found if r.rejected)
     assert rejected["e"] >= 38 and sum(rejected.values()) - rejected["e"] <= 3  # of 40 and 160
+
+
+def test_quality_thresholds_cover_all_trusted_documents(spark, monkeypatch):
+    rng = random.Random(9)
+    monkeypatch.setattr(quality.trusted_sample, "__defaults__", (40,))
+    other = "der die und nicht auf wasser schnell zwischen haus strasse".split()
+    rows = [(i, " ".join(rng.choice(other if i % 100 == 0 else WORDS) for _ in range(30)), "de" if i % 100 == 0 else "en")
+            for i in range(1000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = df.select("doc_id", F.lit(1).alias("quality"))
+    trusted = quality.trusted_documents(df, labels)
+    sample = collections.Counter(r.lang for r in quality.trusted_sample(df, trusted).collect())
+    assert sample["de"] == 10 and 10 < sample["en"] < 60
+    judged = quality.classify_quality(df, labels).collect()
+    for lang in ("de", "en"):
+        own = [r for r in judged if r.lang == lang]
+        usual = sorted(r.log_perplexity for r in own)[-(-len(own) * 995 // 1000) - 1]
+        assert all(abs(r.threshold - usual - quality.SLACK) < 1e-9 for r in own)

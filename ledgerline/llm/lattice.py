@@ -37,8 +37,7 @@ SENTENCE_WORDS = 32
 # Bounds the table of frequent words and sentences: 100,000 keys of up to 64 characters.
 FREQUENT_TERMS = 100_000
 FREQUENT_TERM_CHARS = 64
-# The pieces' weights are fitted to about so many distinct training words, chosen by hash, in so many rounds.
-FITTED_WORDS = 10_000
+# The pieces' weights are fitted to all distinct training words in so many rounds.
 FITTING_ROUNDS = 5
 # A task hands its counts on when it has seen so many different words and sentences.
 TERMS_IN_TASK = 300_000
@@ -91,10 +90,6 @@ def term_counts(docs: DataFrame) -> DataFrame:
             .groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_train").alias("n_train")))
 
 
-def _log_add(a: float, b: float) -> float:
-    return max(a, b) + math.log1p(math.exp(-abs(a - b))) if a != -math.inf != b else max(a, b)
-
-
 class Lattice:
     """Spells words with the pieces of a vocabulary; `weights` has ln P of each piece, uniform if not given."""
 
@@ -109,74 +104,128 @@ class Lattice:
                 self.byte_ids[int(piece[1:-1], 16)] = i
             elif not vocabulary.is_control(i) and not vocabulary.is_unknown(i):
                 self.ids[piece] = i
+        # A tree of the pieces' beginnings: a node and the next character lead to a node, which may end a piece.
+        nodes, steps = {"": 0}, []
+        for piece in self.ids:
+            for k in range(1, len(piece) + 1):
+                if piece[:k] not in nodes:
+                    nodes[piece[:k]] = len(nodes)
+                    steps.append((nodes[piece[:k - 1]] << 21 | ord(piece[k - 1]), nodes[piece[:k]]))
+        self.steps, self.nodes = np.array(sorted(steps), np.int64).reshape(-1, 2).T.copy()
+        self.ends = np.array([self.ids.get(beginning, -1) for beginning in nodes])
         self.weigh(np.full(self.size, -math.log(self.size)) if weights is None else weights)
 
     def weigh(self, weights: np.ndarray) -> None:
-        # Every beginning of a piece is a key, so that a search ends where no piece goes on.
-        self.pieces: dict[str, float] = {}
-        for piece, i in self.ids.items():
-            for k in range(1, len(piece)):
-                self.pieces.setdefault(piece[:k], -math.inf)
-            self.pieces[piece] = float(weights[i])
-        self.bytes = [float(weights[i]) for i in self.byte_ids]
+        self.weights = np.asarray(weights, float)
+        self.pieces = {piece: float(weights[i]) for piece, i in self.ids.items()}
 
     def _spelled(self, char: str) -> float:
         """ln P of a character spelled in bytes."""
-        return sum(self.bytes[b] for b in char.encode())
+        return float(sum(self.weights[self.byte_ids[b]] for b in char.encode()))
+
+    def _edges(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """Where each piece fits: start, end, piece and ln P, then each word's first place and last place.
+
+        Words lie one after another, each with a place before, between and after
+        its characters.  A character that is no piece is spelled in bytes; its
+        piece is -1 - its code point.
+        """
+        codes = np.frombuffer("".join([WORD_START + w for w in words]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        last = np.cumsum(sizes + 1) - 1
+        room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(codes))
+        place = np.arange(len(codes)) + np.repeat(np.arange(len(words)), sizes)
+        at, node, length, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, []
+        while len(at):
+            step = node << 21 | codes[at + length]
+            k = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            fits = self.steps[k] == step
+            at, node, length = at[fits], self.nodes[k[fits]], length + 1
+            piece = self.ends[node]
+            whole = piece >= 0
+            found.append((place[at[whole]], place[at[whole]] + length, piece[whole], self.weights[piece[whole]]))
+            if length == 1:
+                other = np.ones(len(codes), bool)
+                other[at[whole]] = False
+                chars, which = np.unique(codes[other], return_inverse=True)
+                spelled = np.array([self._spelled(chr(c)) for c in chars.tolist()], float)
+                found.append((place[other], place[other] + 1, -1 - codes[other], spelled[which]))
+            on = room[at] > length
+            at, node = at[on], node[on]
+        return *map(np.concatenate, zip(*found)), last - sizes, last
+
+    @staticmethod
+    def _summed(begin: np.ndarray, size: int, source: np.ndarray, target: np.ndarray, weight: np.ndarray,
+                turn: np.ndarray) -> np.ndarray:
+        """ln of the summed probability of all ways from `begin` to each place.
+
+        Edges with the same turn are taken at once; no two of them have the same target.
+        """
+        total = np.full(size, -np.inf)
+        total[begin] = 0.0
+        order = np.argsort(turn, kind="stable")
+        source, target, weight = source[order], target[order], weight[order]
+        bounds = np.flatnonzero(np.diff(turn[order], prepend=-1, append=-1)).tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            to = target[a:b]
+            total[to] = np.logaddexp(total[to], total[source[a:b]] + weight[a:b])
+        return total
+
+    def words(self, words: list[str]) -> np.ndarray:
+        """ln of each word's probability, summed over all of its segmentations."""
+        if not words:
+            return np.zeros(0)
+        start, end, _, weight, first, last = self._edges(words)
+        offset = np.repeat(first, last - first + 1)
+        return self._summed(first, len(offset), start, end, weight, start - offset[start])[last]
 
     def word(self, word: str) -> float:
-        """ln of the word's probability, summed over all of its segmentations."""
-        text = WORD_START + word
-        n, get, inf, exp, log1p = len(text), self.pieces.get, -math.inf, math.exp, math.log1p
-        forward = [0.0] + [inf] * n
-        for i in range(n):
-            here = forward[i]
-            if here == inf:
-                continue
-            if text[i] not in self.ids:
-                forward[i + 1] = _log_add(forward[i + 1], here + self._spelled(text[i]))
-            j = i + 1
-            while j <= n and (weight := get(text[i:j])) is not None:
-                if weight != inf:
-                    there, x = forward[j], here + weight
-                    if there == inf:
-                        forward[j] = x
-                    else:
-                        forward[j] = there + log1p(exp(x - there)) if x < there else x + log1p(exp(there - x))
-                j += 1
-        return forward[n]
-
-    def expected(self, word: str, counts: np.ndarray) -> None:
-        """Add how often each piece is expected in a spelling of the word."""
-        text = WORD_START + word
-        edges, forward = [], [0.0] + [-math.inf] * len(text)
-        for i in range(len(text)):
-            found = [(j, self.ids[text[i:j]], self.pieces[text[i:j]])
-                     for j in range(i + 1, len(text) + 1) if text[i:j] in self.ids]
-            if text[i] not in self.ids:
-                found.append((i + 1, None, self._spelled(text[i])))
-            for j, piece, weight in found:
-                edges.append((i, j, piece, weight))
-                forward[j] = _log_add(forward[j], forward[i] + weight)
-        backward = [-math.inf] * len(text) + [0.0]
-        for i, j, piece, weight in reversed(edges):
-            backward[i] = _log_add(backward[i], backward[j] + weight)
-            share = math.exp(forward[i] + weight + backward[j] - forward[-1])
-            for k in [piece] if piece is not None else [self.byte_ids[b] for b in text[i].encode()]:
-                counts[k] += share
-
-
-def piece_weights(words: list[str], model: bytes) -> np.ndarray:
+        return float(self.words([word])[0])
+
+    def expected(self, words: list[str]) -> np.ndarray:
+        """How often each piece is expected in spellings of the words."""
+        if not words:
+            return np.zeros(self.size)
+        start, end, piece, weight, first, last = self._edges(words)
+        offset, final = np.repeat(first, last - first + 1), np.repeat(last, last - first + 1)
+        forward = self._summed(first, len(offset), start, end, weight, start - offset[start])
+        backward = self._summed(last, len(offset), end, start, weight, final[end] - end)
+        share = np.exp(forward[start] + weight + backward[end] - forward[final[start]])
+        counts = np.bincount(piece[piece >= 0], share[piece >= 0], self.size)
+        chars, which = np.unique(piece[piece < 0], return_inverse=True)
+        for char, n in zip(chars.tolist(), np.bincount(which, share[piece < 0], len(chars))):
+            for b in chr(-1 - char).encode():
+                counts[self.byte_ids[b]] += n
+        return counts
+
+
+def expected_counts(words: DataFrame, lattice: Lattice) -> np.ndarray:
+    """How often each piece is expected in spellings of the words in the only column of `words`."""
+
+    def run(batches):
+        counts = np.zeros(lattice.size)
+        for batch in batches:
+            counts += lattice.expected(batch.column(0).to_pylist())
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"piece": pa.array(at.astype(np.int32)), "n": pa.array(counts[at])})
+
+    found = (words.mapInArrow(run, "piece int, n double").groupBy("piece").agg(F.sum("n").alias("n"))
+             .toArrow())  # one row for each piece at most
+    counts = np.zeros(lattice.size)
+    counts[found["piece"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def piece_weights(words: list[str] | DataFrame, model: bytes) -> np.ndarray:
     """ln P of each piece, fitted to distinct words by expectation and maximisation."""
     lattice = Lattice(model)
-    weights = np.full(lattice.size, -math.log(lattice.size))
-    for _ in range(FITTING_ROUNDS if words else 0):
-        counts = np.full(lattice.size, 1e-3)
-        for word in words:
-            lattice.expected(word, counts)
-        weights = np.log(counts / counts.sum())
-        lattice.weigh(weights)
-    return weights
+    for _ in range(FITTING_ROUNDS):
+        counts = expected_counts(words, lattice) if isinstance(words, DataFrame) else lattice.expected(words)
+        if not counts.any():
+            break
+        counts += 1e-3
+        lattice.weigh(np.log(counts / counts.sum()))
+    return lattice.weights
 
 
 def _discount(once: int, twice: int) -> float:
@@ -275,20 +324,16 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     total, distinct = all_words + n_texts, known_words + (n_texts > 0)
     scale = math.log10(total + 0.5 * (distinct + 1))
     words = counts.filter("not sentence")
-    share = F.pmod(F.xxhash64("term"), F.lit(1 << 30)) / float(1 << 30)
-    sample = (words.filter((F.col("n_train") > 0) & (F.length("term") <= FREQUENT_TERM_CHARS))
-              .filter(share * max(known_words, 1) < FITTED_WORDS).select("term").orderBy("term").toArrow())
-    weights = piece_weights(sample["term"].to_pylist(), model)
+    lattice = Lattice(model, piece_weights(words.filter("n_train > 0").select("term"), model))
     discount = _discount(seen[False].once, seen[False].twice) if known_words else 0.5
     left = discount * known_words / total if known_words else 1.0
 
     def spell(batches):
-        lattice = Lattice(model, weights)
         for batch in batches:
-            scores = []
-            for word, n in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
-                whole = math.log((n - discount) / total) if n else -math.inf
-                scores.append(_log_add(whole, math.log(left) + lattice.word(word)) / LN10)
+            n = batch.column(2).to_numpy()
+            whole = np.log(np.where(n > 0, n - discount, 1) / total) if total else np.zeros(len(n))
+            rest = math.log(left) + lattice.words(batch.column(0).to_pylist())
+            scores = np.where(n > 0, np.logaddexp(whole, rest), rest) / LN10
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              ["term", "n", "n_train", "spelled"])
 

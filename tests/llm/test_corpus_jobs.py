@@ -205,6 +205,19 @@ def test_text_probability_takes_known_sentences_whole(spark):
     assert result[10] > result[11] + 5
 
 
+def test_piece_weights_follow_from_every_training_word(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], lattice.VOCABULARY), "rb") as f:
+        model = f.read()
+    rng = random.Random(4)
+    words = sorted({"".join(rng.choices("abcdeghilmnorstu", k=rng.randrange(4, 9))) for _ in range(20_000)} | {"日本x" * 40})
+    df = spark.createDataFrame([(0, " ".join(words), True), (1, "unseen", False)], "doc_id long, text string, train boolean")
+    score = next(r.score for r in lattice.score_texts(df, model).collect() if r.doc_id == 1)
+    total = len(words) + 1
+    # Each word and each sentence stands once, so half of their weight goes to unseen ones.
+    spelled = lattice.Lattice(model, lattice.piece_weights(words, model)).word("unseen") / np.log(10)
+    assert abs(score - np.log10(0.5 * 1.5 / (total + 1)) - np.log10(0.5 * 0.5 * len(words) / total) - spelled) < 1e-6
+
+
 def test_main_text_leaves_out_boilerplate():
     page = """<html><head><title>t</title><script>if (a < b) "</p>"</script></head><body><header>Site</header>
     <nav><a href=x>Home</a></nav><div class="cookie-notice">We use cookies.</div><article><h1>A &amp; B</h1><p>First <b>bold</b>

@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -30,24 +30,31 @@ RAW = frozenset("script style textarea title noscript iframe".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp "
                    "small span strike strong sub sup time tt u var wbr br".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-BOILERPLATE = frozenset("nav aside footer form button dialog menu".split())
+BOILERPLATE = frozenset("nav aside footer button dialog menu".split())
 CONTENT = frozenset("article main".split())
 # An end tag that browsers add when one of these begins.
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote center details dialog div dl fieldset figure footer form "
                              "h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
             "th": ("td", "th"), "option": ("option",)}
-# Words in a class, id or role that tell what an element is for.
-BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|side-?bar|footer|header|masthead"
-    r"|comments?|commentlist|respond|disqus\w*|cookies?|consent|notices?|alert|popup|modal|newsletter|subscri\w*|signup|login"
-    r"|share|sharing|social|related|recommend\w*|widget|pagination|pager|copyright|legal|contentinfo|complementary"
-    r"|navigation|search)(?:$|[\s_-])", re.I)
+# Names in a class, id or role that tell what an element is for.  All parts of a name must fit: `has-sidebar` or
+# `search-results` say nothing of the kind.
+_OTHERS = r"comments?|commentlist|respond|disqus\w*|related|recommend\w*"
+_PURPOSE = (rf"(?:{_OTHERS}|ads?|advert\w*|banner|sponsor\w*|promo\w*|nav|navbar|navigation|menus?|breadcrumbs?|side-?bar"
+            r"|footer|header|masthead|cookies?|consent|notices?|alert|popup|modal|newsletter|subscri\w*|signup|login|share"
+            r"|sharing|social|widgets?|pagination|pager|copyright|legal|contentinfo|complementary|search)")
+_PART = (r"(?:site|page|main|top|bottom|left|right|primary|secondary|global|list|links?|items?|icons?|buttons?|box|bar|area"
+         r"|block|section|container|wrapper|inner|slot|unit|form|posts?|articles?|stories|text|\d+)")
+BOILERPLATE_NAME = re.compile(rf"(?<!\S)(?:{_PART}[_-]+)*{_PURPOSE}(?:[_-]+(?:{_PURPOSE}|{_PART}))*(?!\S)", re.I)
+# Places for other articles than the page's own.
+OTHERS_NAME = re.compile(rf"(?<!\S)(?:{_PART}[_-]+)*(?:{_OTHERS})(?:[_-]+(?:{_PURPOSE}|{_PART}|body))*(?!\S)", re.I)
 TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Costs of a block: those of known places outweigh all smoothness, the rest can be outvoted by neighbours.
 PLACE = 20.0
+# What a telling name or a form around a block adds to the cost of calling it content.
+NAMED = 3.0
 ADJACENT = 0.6
 SAME_PARENT = 0.9
 
@@ -59,6 +66,7 @@ class Block:
     place: int  # 1 within content, -1 within boilerplate, 0 unknown
     linked: float  # share of the characters that are inside links
     heading: bool
+    named: tuple[int, ...] = ()  # elements around it that are forms or have a name for boilerplate
 
 
 def _names(attributes: str) -> str:
@@ -68,8 +76,8 @@ def _names(attributes: str) -> str:
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with white space made single and character references decoded."""
     out: list[Block] = []
-    # Of each open element: name, number, place, hidden.
-    stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
+    # Of each open element: name, number, place, hidden, named elements around it, whether it is for other articles.
+    stack: list[tuple[str, int, int, bool, tuple[int, ...], bool]] = [("", 0, 0, False, (), False)]
     parts: list[str] = []
     linked, links, number, position = 0, 0, 0, 0
 
@@ -79,7 +87,7 @@ def blocks(page: str) -> list[Block]:
         if text:
             holder = next(e for e in reversed(stack) if e[0] not in INLINE)
             out.append(Block(text, holder[1], stack[-1][2], linked / max(len(text), 1),
-                             holder[0] in ("h1", "h2", "h3", "h4", "h5", "h6")))
+                             holder[0] in ("h1", "h2", "h3", "h4", "h5", "h6"), stack[-1][4]))
         parts.clear()
         linked = 0
 
@@ -122,29 +130,47 @@ def blocks(page: str) -> list[Block]:
         if name in VOID:
             continue
         number += 1
-        place = stack[-1][2]
-        if name in CONTENT and place == 0:
-            place = 1
-        elif name in BOILERPLATE or name == "header" and place == 0 or BOILERPLATE_NAME.search(_names(tag[3])):
-            place = -1 if name not in ("html", "body") + tuple(CONTENT) else place
+        place, named, others = stack[-1][2], stack[-1][4], stack[-1][5]
+        names = _names(tag[3])
+        if name in BOILERPLATE or name == "header" and place == 0:
+            place = -1
+        elif place >= 0 and name not in ("html", "body"):
+            others = name != "main" and (others or bool(OTHERS_NAME.search(names)))
+            if name in CONTENT and not others:
+                place, named = 1, ()
+            elif name == "form" or BOILERPLATE_NAME.search(names):
+                place, named = 0, (*named, number)
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, position)
             position = end.end() if end else len(page)
             continue
-        stack.append((name, number, place, stack[-1][3] or name in HIDDEN))
+        stack.append((name, number, place, stack[-1][3] or name in HIDDEN, named, others))
         links += name == "a"
     flush()
     return out
 
 
-def costs(block: Block) -> tuple[float, float]:
-    """What it costs to call the block boilerplate and to call it content."""
+def wrappers(found: list[Block]) -> set[int]:
+    """Named elements that hold most of a page without a known place of content: their names tell nothing."""
+    if any(b.place > 0 for b in found):
+        return set()
+    held: Counter[int] = Counter()
+    for block in found:
+        if block.place == 0:
+            held.update(dict.fromkeys(block.named, len(block.text)))
+    half = sum(len(b.text) for b in found if b.place == 0) / 2
+    return {element for element, size in held.items() if size > half}
+
+
+def costs(block: Block, ignored: set[int] = frozenset()) -> tuple[float, float]:
+    """What it costs to call the block boilerplate and to call it content; names of `ignored` elements do not count."""
     if block.place:
         return (PLACE, 0.0) if block.place > 0 else (0.0, PLACE)
     words = block.text.count(" ") + 1
     evidence = (-0.8 + 0.9 * math.log1p(words) / 2 + 0.8 * (block.text[-1] in ".!?:;\"'”»") + 0.5 * block.heading
                 - 3.0 * block.linked - 2.0 * ("©" in block.text))
-    return math.log1p(math.exp(evidence)), math.log1p(math.exp(-evidence))
+    named = NAMED * any(element not in ignored for element in block.named)
+    return math.log1p(math.exp(evidence)), math.log1p(math.exp(-evidence)) + named
 
 
 def minimum_cut(terminals: list[tuple[float, float]], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -203,7 +229,8 @@ def main_text(page: str) -> str:
         if block.parent in last:
             edges.append((last[block.parent], i, SAME_PARENT))
         last[block.parent] = i
-    content = minimum_cut([costs(b) for b in found], edges)
+    ignored = wrappers(found)
+    content = minimum_cut([costs(b, ignored) for b in found], edges)
     return "\n\n".join(b.text for b, keep in zip(found, content) if keep)
 
 

@@ -227,6 +227,19 @@ def test_main_text_leaves_out_boilerplate():
     assert htmltext.main_text("") == htmltext.main_text("<nav>x</nav>") == ""
 
 
+def test_names_of_wrappers_do_not_decide_for_the_whole_page():
+    text = "The river rose by two metres in the night, and the lower town was under water by the morning."
+    article = f"<article><p>{text}</p><p>{text}</p></article>"
+    for name in ("layout has-sidebar", "no-sidebar", "comments-open", "search-results", "ad-free", "widget"):
+        assert htmltext.main_text(f'<div class="{name}">{article}</div><footer>us</footer>') == f"{text}\n\n{text}", name
+        page = f'<nav>Home</nav><div class="{name}"><p>{text}</p><p>{text}</p></div>'
+        assert htmltext.main_text(page) == f"{text}\n\n{text}", name
+    for page in (article, f"<div><p>{text}</p><p>{text}</p></div>"):
+        assert htmltext.main_text(f"<body><form><nav>Home</nav>{page}<footer>us</footer></form>") == f"{text}\n\n{text}"
+    comments = f'<div id="comments"><article class="comment"><p>{text}</p></article></div><div class="ad">Buy now.</div>'
+    assert htmltext.main_text(article + comments) == f"{text}\n\n{text}"
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(0)
     for _ in range(200):

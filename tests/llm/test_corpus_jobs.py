@@ -267,6 +267,15 @@ def test_url_rules_and_the_ratio_of_the_models(spark):
     assert [got[n + 6][3], got[n + 7][3]] == [False, True]
 
 
+def test_url_threshold_covers_all_examples(spark, monkeypatch):
+    sizes, threshold_of = [], urlfilter.threshold_of
+    monkeypatch.setattr(urlfilter, "LEARNED_URLS", 20)
+    monkeypatch.setattr(urlfilter, "threshold_of", lambda scored: sizes.append(scored.count()) or threshold_of(scored))
+    urls = [f"http://{h}/{i}" for i in range(100) for h in ("good.org/x", "bad.com/de")]
+    urlfilter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
+    assert sizes == [200]
+
+
 def test_languages_and_quality_of_held_out_texts(spark):
     rng = random.Random(6)
     other = "der die und nicht auf wasser schnell zwischen haus strasse".split()

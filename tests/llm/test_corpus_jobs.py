@@ -319,3 +319,17 @@ def test_quality_thresholds_cover_all_trusted_documents(spark, monkeypatch):
         own = [r for r in judged if r.lang == lang]
         usual = sorted(r.log_perplexity for r in own)[-(-len(own) * 995 // 1000) - 1]
         assert all(abs(r.threshold - usual - quality.SLACK) < 1e-9 for r in own)
+
+
+def test_quality_of_a_script_with_rare_characters(spark):
+    rng = random.Random(10)
+    # Made-up texts: the first language takes up the most frequent characters, the second has 300 others.
+    common_chars, rare = [chr(0x100 + i) for i in range(130)], [chr(0x4E00 + 7 * i) for i in range(300)]
+    words = ["".join(rng.sample(rare, 3)) for _ in range(100)]
+    rows = [(i, "".join(rng.choices(common_chars, k=600)), "xx") for i in range(200)]
+    rows += [(i, "".join(rng.choices(words, k=60)), "zh") for i in range(200, 400)]
+    rows += [(i, "".join(rng.choices(rare, k=180)), "zh") for i in range(400, 440)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = df.filter("doc_id < 400").select("doc_id", F.lit(1).alias("quality"))
+    accepted = {r.doc_id for r in quality.classify_quality(df, labels).collect() if r.accepted}
+    assert len([i for i in accepted if i < 400]) >= 396 and not [i for i in accepted if i >= 400]

@@ -52,6 +52,13 @@ def utf8(column: str | Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def is_whole(vector: str) -> Column:
+    """True for a vector that is there and holds finite numbers only."""
+    x = F.col(vector)
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
+    return F.coalesce(x.isNotNull() & finite, F.lit(False))
+
+
 def fold(id_column: str | Column, folds: int) -> Column:
     """The fold of a row: the CRC-32 of its identifier as text, modulo `folds`."""
     key = F.col(id_column) if isinstance(id_column, str) else id_column

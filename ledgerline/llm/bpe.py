@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import common
+from ledgerline.llm.common import pieces
 
 VOCABULARY = "byte_bpe_50k.json"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,8 +34,10 @@ CHUNK_BITS = 11
 CHAR_VALUES = np.multiply.accumulate(np.full(256, 0x9E3779B97F4A7C15, np.uint64))
 # A single blank between two characters that are no white space (U+00C0 to U+07FF holds none).
 CERTAIN_SPLIT = re.compile("(?<=[!-~\u00c0-\u07ff]) (?=[!-~\u00c0-\u07ff])")
-# What one task keeps for reuse.
-REUSED_CHUNK_CHARS = 16_000_000
+# What one task keeps for reuse: bytes of chunks, their ids included.
+REUSED_BYTES = 24_000_000
+# Ids that are decoded at once.
+DECODED_IDS = 100_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -56,10 +59,13 @@ class Codec:
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                           special_tokens=self.special_ids)
         self.special = re.compile("|".join(map(re.escape, self.special_ids))) if self.special_ids else None
-        self.chunks: dict[str, tuple[str, list[int], str] | None] = {}
-        self.chunk_chars = 0
+        self.chunks: dict[str, tuple[str, np.ndarray, str] | None] = {}
+        self.held = 0
 
-    def _chunk(self, chunk: str) -> tuple[str, list[int], str] | None:
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.encoding.encode_ordinary(text), np.int32)
+
+    def _chunk(self, chunk: str) -> tuple[str, np.ndarray, str] | None:
         """Text before the first certain split, ids of the inside, text after the last; None without two splits."""
         if chunk in self.chunks:
             return self.chunks[chunk]
@@ -67,36 +73,38 @@ class Codec:
         while last > 0 and not CERTAIN_SPLIT.match(chunk, last):
             last = chunk.rfind(" ", 0, last)
         if first and first.start() < last:
-            inside = self.encoding.encode_ordinary(chunk[first.start():last])
-            found = chunk[:first.start()], inside, chunk[last:]
-        if self.chunk_chars > REUSED_CHUNK_CHARS:
-            self.chunks, self.chunk_chars = {}, 0
+            found = chunk[:first.start()], self._ids(chunk[first.start():last]), chunk[last:]
+        # A character takes up to four bytes; the objects around the text and the ids take some hundred.
+        size = 4 * len(chunk) + (found[1].nbytes if found else 0) + 500
+        if self.held + size > REUSED_BYTES:
+            self.chunks, self.held = {}, 0
         self.chunks[chunk] = found
-        self.chunk_chars += len(chunk)
+        self.held += size
         return found
 
-    def _segment(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def _segment(self, text: str) -> list[np.ndarray]:
+        ids: list[np.ndarray] = []
         join: list[str] = []
         for chunk in chunks(text):
             if (inside := self._chunk(chunk)) is None:
                 join.append(chunk)
                 continue
-            ids += self.encoding.encode_ordinary("".join([*join, inside[0]]))
-            ids += inside[1]
+            ids += [self._ids("".join([*join, inside[0]])), inside[1]]
             join = [inside[2]]
-        return ids + self.encoding.encode_ordinary("".join(join))
+        return [*ids, self._ids("".join(join))]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text; the vocabulary's own special strings become their ids."""
         ids, start = [], 0
         for mark in self.special.finditer(text) if self.special else ():
-            ids += self._segment(text[start:mark.start()]) + [self.special_ids[mark[0]]]
+            ids += self._segment(text[start:mark.start()])
+            ids.append(np.array([self.special_ids[mark[0]]], np.int32))
             start = mark.end()
-        return ids + self._segment(text[start:])
+        return np.concatenate(ids + self._segment(text[start:]))
 
-    def decode(self, ids: list[int]) -> str:
-        return self.encoding.decode(ids, errors="replace")
+    def decode(self, ids: np.ndarray) -> str:
+        parts = [self.encoding.decode_bytes(ids[i:i + DECODED_IDS].tolist()) for i in range(0, len(ids), DECODED_IDS)]
+        return b"".join(parts).decode("utf-8", "replace")
 
 
 def chunks(text: str) -> list[str]:
@@ -119,13 +127,12 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id"
 
     def run(batches):
         codec = Codec(vocabulary)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                ids = [codec.encode(x) for x in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_pydict({
-                    "id": part.column(0), "ids": pa.array(ids, pa.list_(pa.int32())),
-                    "decoded": pa.array([codec.decode(x) for x in ids], pa.string())})
+        for batch in pieces(batches):
+            ids = [codec.encode(x) for x in batch.column(1).to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "id": batch.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
+                "decoded": pa.array(map(codec.decode, ids), pa.string())})
 
     kind = docs.schema[id_column].dataType.simpleString()
     return (docs.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text"))

@@ -18,6 +18,8 @@ from ledgerline.sources.catalog import table
 cloudpickle.register_pickle_by_value(ledgerline)
 
 BITMAP_BITS = 1 << 24
+# Tasks turn about so many bytes of a batch into Python objects at once.
+PIECE_BYTES = 4_000_000
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,12 +37,20 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, without copying them."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * PIECE_BYTES // max(batch.nbytes, 1))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_batches(df: DataFrame, columns: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
     """Apply `columns` (a record batch to the values of each output column) to every batch of `df`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and (out := columns(batch)) is not None:
+        for batch in pieces(batches):
+            if (out := columns(batch)) is not None:
                 yield pa.RecordBatch.from_pydict(out)
 
     return df.mapInArrow(run, schema)

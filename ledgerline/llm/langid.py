@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import common
+from ledgerline.llm.common import pieces
 
 DIMENSIONS = 4096
 CENTROIDS = 4
@@ -75,7 +76,7 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
     def run(batches):
         seen, n = np.zeros(DIMENSIONS + 1, np.int64), 0
-        for batch in batches:
+        for batch in pieces(batches):
             for text in batch.column(0).to_pylist():
                 if (counts := gram_counts(letters_of(text))) is not None:
                     seen[:-1] += counts > 0

@@ -42,6 +42,8 @@ FITTING_ROUNDS = 5
 # A task hands its counts on when it has seen so many different words and sentences.
 TERMS_IN_TASK = 300_000
 LN10 = math.log(10)
+# What is summed over a text's terms; `single` counts in held-out texts only.
+SUMMED = ("known", "base", "spelled", "single")
 
 
 def words_of(text: str) -> list[str]:
@@ -239,19 +241,18 @@ def sentence_key(sentence: bytes) -> bytes:
 
 
 def add_up(texts: DataFrame, terms: DataFrame, sentences: bool) -> DataFrame:
-    """(id, text_key, train, copies, n, known, base, spelled) for (id, text, train) rows, text being UTF-8.
+    """(id, text_key, train, copies, n, n_sentences, and SUMMED) for (id, text, train) rows, text being UTF-8.
 
-    Sums the columns known, base and spelled of `terms` over the words of each
-    text, and over its sentences if asked; n is the number of words and
+    Sums the columns SUMMED of `terms` over the words of each text, and over its
+    sentences if asked; n is the number of words and
     n_sentences that of sentences.  Sentences that `terms` lacks add nothing.
     Rows equal in id and text become one, with their number.
     """
-    values = ("known", "base", "spelled")
     top = (terms.filter(F.length("term") <= FREQUENT_TERM_CHARS).orderBy(F.desc("n"), "term").limit(FREQUENT_TERMS)
-           .select("term", *values).toArrow())
+           .select("term", *SUMMED).toArrow())
     context = texts.sparkSession.sparkContext
     frequent = context.broadcast(({t.encode(): i for i, t in enumerate(top["term"].to_pylist())},
-                                  np.column_stack([top[v].to_numpy().astype(float) for v in values])))
+                                  np.column_stack([top[v].to_numpy().astype(float) for v in SUMMED])))
     slots = common.bitmap(terms.filter(F.col("term").startswith(" "))
                           .select(F.conv(F.substring("term", 2, 6), 16, 10).cast("long").alias("slot"))) \
         if sentences else None
@@ -280,22 +281,22 @@ def add_up(texts: DataFrame, terms: DataFrame, sentences: bool) -> DataFrame:
             # These names equal no term, so the texts' own rows join nothing; one of a batch has each name.
             names += [b" %d" % i for i in range(len(sums))]
             at = pa.array(rows + [*range(len(sums))], pa.int64())
-            own = np.array(sums, float).reshape(-1, 5).T
+            own = np.array(sums, float).reshape(-1, 2 + len(SUMMED)).T
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column(0).take(at), "text_key": batch.column(2).take(at),
                 "train": batch.column(3).take(at), "term": pa.array(names, pa.binary()).cast(pa.string()),
                 "times": pa.array(np.concatenate([*times, np.zeros(len(sums), np.int64)])),
                 **{k: pa.concat_arrays([pa.nulls(len(rows), pa.float64()), pa.array(x)])
-                   for k, x in zip(("n", "n_sentences", "own_known", "own_base", "own_spelled"), own)}})
+                   for k, x in zip(("n", "n_sentences", *(f"own_{v}" for v in SUMMED)), own)}})
 
     kind = texts.schema["id"].dataType.simpleString()
     parts = (texts.select("id", "text", F.xxhash64("text").alias("text_key"), "train")
              .mapInArrow(run, f"id {kind}, text_key long, train boolean, term string, times long, n double, "
-                              "n_sentences double, own_known double, own_base double, own_spelled double"))
+                              "n_sentences double, " + ", ".join(f"own_{v} double" for v in SUMMED)))
     copies = F.count("n")
     both = [((F.sum(f"own_{v}") + F.sum(F.coalesce(F.col("times") * F.col(v), F.lit(0)))) / copies).alias(v)
-            for v in values]
-    return (parts.join(terms.select("term", *values), "term", "left").groupBy("id", "text_key", "train")
+            for v in SUMMED]
+    return (parts.join(terms.select("term", *SUMMED), "term", "left").groupBy("id", "text_key", "train")
             .agg(copies.alias("copies"), (F.sum("n") / copies).alias("n"),
                  (F.sum("n_sentences") / copies).alias("n_sentences"), *both))
 
@@ -340,7 +341,8 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     spelled = common.materialise(
         words.select("term", "n", "n_train").mapInArrow(spell, "term string, n long, n_train long, spelled double")
         .select("term", "n", (F.col("n_train") > 0).cast("long").alias("known"),
-                (F.log10(F.col("n_train") + 0.5) - F.lit(scale)).alias("base"), "spelled"), "words")
+                (F.log10(F.col("n_train") + 0.5) - F.lit(scale)).alias("base"), "spelled", F.lit(0.0).alias("single")),
+        "words")
 
     terms, by_words = spelled, 0.0
     if True in seen and seen[True].distinct:
@@ -352,9 +354,11 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
             F.substring("term", 2, 1 << 30).cast("binary").alias("text"), F.lit(True).alias("train"))
         whole = F.log10((F.col("id.n_train") - F.lit(given_up)) / F.lit(float(n_sentences)))
         more = whole - F.col("spelled") - F.lit(by_words)
+        gain = F.greatest(more, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(more)))
+        once = F.col("id.n_train") == 1
         gains = add_up(recurring, spelled, sentences=False).select(
             "id.term", "id.n", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"),
-            (F.greatest(more, F.lit(0.0)) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(more)))).alias("spelled"))
+            F.when(once, 0.0).otherwise(gain).alias("spelled"), F.when(once, gain).otherwise(0.0).alias("single"))
         terms = common.materialise(spelled.unionByName(gains), "terms")
 
     end_base, end = math.log10(n_texts + 0.5) - scale, math.log10((n_texts + 0.5) / (total + 1)) + by_words
@@ -364,7 +368,8 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
             .select(F.col("id").alias("doc_id"), "train", (F.col("n") + 1).cast("long").alias("n_tokens"),
                     (F.col("known") + int(n_texts > 0)).cast("long").alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.lit(end_base)).alias("base_score"),
-                    (F.col("spelled") + F.col("n_sentences") * F.lit(by_words) + F.lit(end)).alias("score")))
+                    (F.col("spelled") + F.when(F.col("train"), 0.0).otherwise(F.col("single"))
+                     + F.col("n_sentences") * F.lit(by_words) + F.lit(end)).alias("score")))
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

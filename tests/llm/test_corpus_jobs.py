@@ -112,7 +112,7 @@ def test_encoding_equals_the_tokenizers_library(docs, rows, monkeypatch):
     codec, rng = bpe.Codec(bpe.read_vocabulary()), random.Random(5)
     for _ in range(500):
         text = "".join(rng.choice(["a", "bc", " ", "  ", "\n", "'s", "é", "1", "!", " ", "<|endoftext|>", "日"]) for _ in range(80))
-        assert codec.encode(text) == whole.encode(text, add_special_tokens=False).ids
+        assert codec.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_shards_have_exact_sizes_and_gapless_slots(docs):
@@ -333,3 +333,28 @@ def test_quality_of_a_script_with_rare_characters(spark):
     labels = df.filter("doc_id < 400").select("doc_id", F.lit(1).alias("quality"))
     accepted = {r.doc_id for r in quality.classify_quality(df, labels).collect() if r.accepted}
     assert len([i for i in accepted if i < 400]) >= 396 and not [i for i in accepted if i >= 400]
+
+
+def test_held_out_texts_change_no_score_of_another_text(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], lattice.VOCABULARY), "rb") as f:
+        model = f.read()
+    rng = random.Random(11)
+    train = [(i, sentence(rng, 12) + ".", True) for i in range(12)]
+    held_out = [(100, train[1][1], False), (101, sentence(rng, 12), False), (102, train[1][1], False)]
+
+    def scores(rows):
+        found = lattice.score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean"), model)
+        return {r.doc_id: round(r.score, 9) for r in found.collect()}
+
+    alone, both = scores(train), scores(train + held_out)
+    assert alone == {i: both[i] for i in alone}
+    assert both[100] == both[102] > both[1]  # a held-out copy is recognised
+    assert both[101] == scores(train + held_out[1:2])[101]
+
+
+@pytest.mark.parametrize("url, host, path", [
+    ("http://A.com/x\0y?q", "a.com", "/x\0y"), ("a://b://c/d", "b:", "//c/d"), ("//a.com/x", "", ""), (None, "", ""),
+    ("http://", "", ""), ("http://Ä.com#x/y", "Ä.com", ""), ("http://a.com?x/y", "a.com", "")])
+def test_parts_of_urls(spark, url, host, path):
+    found = spark.createDataFrame([(url,)], "url string").select(*urlfilter.host_and_path(F.col("url"))).first()
+    assert tuple(found) == (host, path)

@@ -62,7 +62,7 @@ def found(spark):
         return f"+1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
 
     texts = [prose(30) for _ in range(80)]
-    texts += [f"{prose(9)} {x} {prose(9)}" for _ in range(40) for x in (
+    texts += [f"{prose(9)} {x} {prose(9)}, {x} {prose(3)}" for _ in range(40) for x in (
         phone(), card(rng), f"ann.{rng.randrange(99)}@mail{rng.randrange(9)}.example.com",
         ".".join(str(rng.randrange(256)) for _ in range(4)))]
     odd = [f"call +1 (269) 555-3296 {card(rng)} now", None, "", " \n", "x", "1", "@", prose(50_000),
@@ -89,7 +89,8 @@ def test_model_adds_what_patterns_miss_and_nothing_else(found):
     assert all(re.match(form[kind], number) for i in added if i < n for _, kind, number in added[i]), added
     assert [x[1:] for x in added[n]] == [("phone", "+1 (269) 555-3296"), ("card", texts[n].split()[-2])]
     assert [x[1:] for x in added[n + 9]] == [("phone", "(312) 555-7788")]
-    assert set(added) <= {*range(n), n, n + 9}
+    assert set(added) <= {*range(n), n, n + 9, n + 10, n + 11}
+    assert added.get(n + 10) == added.get(n + 11) == added.get(81)  # repeated texts
 
 
 def test_no_rows_and_no_examples(spark):

@@ -48,13 +48,18 @@ _PART = (r"(?:site|page|main|top|bottom|left|right|primary|secondary|global|list
 BOILERPLATE_NAME = re.compile(rf"(?<!\S)(?:{_PART}[_-]+)*{_PURPOSE}(?:[_-]+(?:{_PURPOSE}|{_PART}))*(?!\S)", re.I)
 # Places for other articles than the page's own.
 OTHERS_NAME = re.compile(rf"(?<!\S)(?:{_PART}[_-]+)*(?:{_OTHERS})(?:[_-]+(?:{_PURPOSE}|{_PART}|body))*(?!\S)", re.I)
-TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+MARKUP = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*)")
+# The rest of a tag, in which quoted values may hold a `>`.
+ATTRIBUTES = re.compile(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Costs of a block: those of known places outweigh all smoothness, the rest can be outvoted by neighbours.
 PLACE = 20.0
-# What a telling name or a form around a block adds to the cost of calling it content.
+# What a telling name or a form around a block adds to the cost of calling it content.  Around an article such a name may
+# be that of a layout; within one it is as good as a known place.
 NAMED = 3.0
+# As in browsers, elements nested deeper are taken for part of the one around them.
+DEEPEST = 512
 ADJACENT = 0.6
 SAME_PARENT = 0.9
 
@@ -67,6 +72,7 @@ class Block:
     linked: float  # share of the characters that are inside links
     heading: bool
     named: tuple[int, ...] = ()  # elements around it that are forms or have a name for boilerplate
+    within: bool = False  # one of these is within an article
 
 
 def _names(attributes: str) -> str:
@@ -76,8 +82,10 @@ def _names(attributes: str) -> str:
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with white space made single and character references decoded."""
     out: list[Block] = []
-    # Of each open element: name, number, place, hidden, named elements around it, whether it is for other articles.
-    stack: list[tuple[str, int, int, bool, tuple[int, ...], bool]] = [("", 0, 0, False, (), False)]
+    # Of each open element: name, number, place, hidden, named elements around it, whether it is for other articles,
+    # whether one of the named elements is within an article.
+    stack: list[tuple[str, int, int, bool, tuple[int, ...], bool, bool]] = [("", 0, 0, False, (), False, False)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked, links, number, position = 0, 0, 0, 0
 
@@ -87,29 +95,37 @@ def blocks(page: str) -> list[Block]:
         if text:
             holder = next(e for e in reversed(stack) if e[0] not in INLINE)
             out.append(Block(text, holder[1], stack[-1][2], linked / max(len(text), 1),
-                             holder[0] in ("h1", "h2", "h3", "h4", "h5", "h6"), stack[-1][4]))
+                             holder[0] in ("h1", "h2", "h3", "h4", "h5", "h6"), stack[-1][4], stack[-1][6]))
         parts.clear()
         linked = 0
 
     def close(at: int) -> None:
         nonlocal links
         links -= sum(e[0] == "a" for e in stack[at:])
+        opened.subtract(e[0] for e in stack[at:])
         del stack[at:]
 
     while position < len(page):
-        tag = TAG.search(page, position)
-        text = page[position:tag.start() if tag else len(page)]
+        tag = MARKUP.search(page, position)
+        end = 0
+        if tag:
+            whole = ATTRIBUTES.match(page, tag.end()) if tag[2] else None
+            end = whole.end() if whole else page.find("-->" if tag[0] == "<!--" else ">", tag.end()) + 1
+            if tag[0] == "<!--":
+                end = end + 2 if end else len(page)
+        # A tag that never ends is text, and so is all that follows.
+        text = page[position:tag.start() if end else len(page)]
         if text and not stack[-1][3]:
             parts.append(text)
             linked += len(text) * (links > 0)
-        if not tag:
+        if not end:
             break
-        position = tag.end()
+        position = end
         if not tag[2]:
             continue
         name = tag[2].lower()
         if tag[1]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            at = next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name) if opened[name] else 0
             if name not in INLINE:
                 flush()
             if at and (name not in INLINE or all(e[0] in INLINE for e in stack[at:])):
@@ -130,21 +146,26 @@ def blocks(page: str) -> list[Block]:
         if name in VOID:
             continue
         number += 1
-        place, named, others = stack[-1][2], stack[-1][4], stack[-1][5]
-        names = _names(tag[3])
+        place, named, others, within = stack[-1][2], *stack[-1][4:]
+        names = _names(page[tag.end():end - 1])
         if name in BOILERPLATE or name == "header" and place == 0:
             place = -1
         elif place >= 0 and name not in ("html", "body"):
             others = name != "main" and (others or bool(OTHERS_NAME.search(names)))
             if name in CONTENT and not others:
-                place, named = 1, ()
+                place, named, within = 1, (), False
+            elif place and "header" in names.lower():
+                pass  # an article's own header holds its title
             elif name == "form" or BOILERPLATE_NAME.search(names):
-                place, named = 0, (*named, number)
+                place, named, within = 0, (*named, number), within or place == 1
         if name in RAW:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, position)
-            position = end.end() if end else len(page)
+            ended = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, position)
+            position = ended.end() if ended else len(page)
             continue
-        stack.append((name, number, place, stack[-1][3] or name in HIDDEN, named, others))
+        if len(stack) > DEEPEST:
+            continue
+        stack.append((name, number, place, stack[-1][3] or name in HIDDEN, named, others, within))
+        opened[name] += 1
         links += name == "a"
     flush()
     return out
@@ -169,7 +190,7 @@ def costs(block: Block, ignored: set[int] = frozenset()) -> tuple[float, float]:
     words = block.text.count(" ") + 1
     evidence = (-0.8 + 0.9 * math.log1p(words) / 2 + 0.8 * (block.text[-1] in ".!?:;\"'”»") + 0.5 * block.heading
                 - 3.0 * block.linked - 2.0 * ("©" in block.text))
-    named = NAMED * any(element not in ignored for element in block.named)
+    named = any(element not in ignored for element in block.named) * (PLACE if block.within else NAMED)
     return math.log1p(math.exp(evidence)), math.log1p(math.exp(-evidence)) + named
 
 
@@ -177,7 +198,8 @@ def minimum_cut(terminals: list[tuple[float, float]], edges: list[tuple[int, int
     """Which nodes stay on the source's side of a minimum cut.
 
     terminals has each node's capacity from the source and to the sink, edges
-    have one capacity for both directions.  Augments along shortest paths.
+    have one capacity for both directions.  In each round, flow is sent along
+    all shortest paths at once, so that long pages take few rounds.
     """
     n = len(terminals)
     source, sink = n, n + 1
@@ -200,23 +222,42 @@ def minimum_cut(terminals: list[tuple[float, float]], edges: list[tuple[int, int
     for a, b, capacity in edges:
         join(a, b, capacity, capacity)
     while True:
-        via, queue = {source: -1}, deque([source])
-        while queue and sink not in via:
+        level, queue = {source: 0}, deque([source])
+        while queue:
             a = queue.popleft()
             for e in heads[a]:
-                if room[e] > 1e-9 and to[e] not in via:
-                    via[to[e]] = e
+                if room[e] > 1e-9 and to[e] not in level:
+                    level[to[e]] = level[a] + 1
                     queue.append(to[e])
-        if sink not in via:
-            return [i in via for i in range(n)]
-        path, at = [], sink
-        while at != source:
-            path.append(via[at])
-            at = to[via[at] ^ 1]
-        flow = min(room[e] for e in path)
-        for e in path:
-            room[e] -= flow
-            room[e ^ 1] += flow
+        if sink not in level:
+            return [i in level for i in range(n)]
+        tried = [0] * (n + 2)  # edges of each node that lead nowhere in this round
+        path: list[int] = []
+        at = source
+        while True:
+            if at == sink:
+                flow = min(room[e] for e in path)
+                full = len(path)
+                for i, e in enumerate(path):
+                    room[e] -= flow
+                    room[e ^ 1] += flow
+                    if room[e] <= 1e-9:
+                        full = min(full, i)
+                at = to[path[full] ^ 1]
+                del path[full:]
+                continue
+            while tried[at] < len(heads[at]):
+                e = heads[at][tried[at]]
+                if room[e] > 1e-9 and level.get(to[e]) == level[at] + 1:
+                    path.append(e)
+                    at = to[e]
+                    break
+                tried[at] += 1
+            else:
+                if at == source:
+                    break
+                at = to[path.pop() ^ 1]
+                tried[at] += 1
 
 
 def main_text(page: str) -> str:

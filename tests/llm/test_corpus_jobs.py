@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -358,3 +359,37 @@ def test_held_out_texts_change_no_score_of_another_text(spark):
 def test_parts_of_urls(spark, url, host, path):
     found = spark.createDataFrame([(url,)], "url string").select(*urlfilter.host_and_path(F.col("url"))).first()
     assert tuple(found) == (host, path)
+
+
+LONG = "The council met on Monday to discuss the new bridge, and agreed on a plan for all. " * 5
+
+
+@pytest.mark.parametrize("extra", [
+    '<div class="ad">%s</div>', '<div class="comments"><p>%s</p></div>', "<form><p>%s</p></form>",
+    '<section id="related-posts"><article>%s</article></section>', '<div class="newsletter-signup">%s</div>'])
+def test_what_is_no_part_of_an_article_goes_however_long(extra):
+    own = f"<p>{LONG}</p>"
+    page = f'<article><div class="post-header"><h1>A title</h1></div>{own}{extra % LONG.replace("council", "sponsor")}{own}</article>'
+    assert htmltext.main_text(page) == "\n\n".join(["A title", LONG.strip(), LONG.strip()])
+
+
+@pytest.mark.parametrize("wrapper", ['<main><form>%s</form></main>', '<main><div class="sidebar"><article>%s</article></div></main>'])
+def test_an_article_in_an_odd_wrapper_stays(wrapper):
+    assert htmltext.main_text(wrapper % f"<p>{LONG}</p>") == LONG.strip()
+
+
+@pytest.mark.parametrize("page", [
+    "<a " * 330_000, "<a '\">" * 200_000, "<div>" * 100_000 + "</x>" * 100_000, "<b>" * 150_000 + "</b>" * 150_000,
+    "".join(f"<p>{'word ' * (i * 7 % 29)}</p><div><a href=x>{'link ' * (i % 9)}</a></div>" for i in range(4_000))],
+    ids=["unclosed", "quotes", "deep", "inline", "blocks"])
+def test_long_pages_take_time_in_proportion(page):
+    start = time.monotonic()
+    htmltext.main_text(page)
+    assert time.monotonic() - start < 5
+
+
+def test_extraction_of_null_empty_and_repeated_pages(spark):
+    page = f"<article><p>{LONG}</p></article>"
+    rows = [(1, page), (2, None), (3, ""), (1, page), (4, "<nav>a</nav>")]
+    found = htmltext.extract_text(spark.createDataFrame(rows, "page_id long, html string").withColumn("text", F.lit("own")))
+    assert sorted(map(tuple, found.collect())) == [(1, LONG.strip()), (1, LONG.strip()), (2, ""), (3, ""), (4, "")]

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from ledgerline import specs
 from ledgerline.functions import jsonvalue as J
 from ledgerline.functions.text import line_count
+from ledgerline.operators import largefiles
 
 MEMBER_TYPE = "array<struct<member:string,kind:string,body:string>>"
+PARSED_TYPE = f"path string, modification_time timestamp, length bigint, readable boolean, members {MEMBER_TYPE}"
+# Spark's variant reader takes files up to this size for certain; larger ones are read by their structure.
+NATIVE_BYTES = 16_000_000
 
 
 # Every explode here is explode_outer followed by a filter on the generated column:
@@ -34,8 +38,8 @@ def parse_envelopes(files: DataFrame) -> DataFrame:
     object and nothing but white space around it.  `members` lists the
     object's names in file order, the last value winning for a repeated name;
     `body` is the decoded text for string members.  Bodies of any length are
-    exact: the reader's string cap is lifted.  A readable file that is too large
-    for the variant reader, which tells the kinds, fails the job with its path.
+    exact: the reader's string cap is lifted, and files beyond NATIVE_BYTES are
+    read by `largefiles`, which has no cap.
 
     Each parse runs once, in its own projection; the member array is then
     assembled from the parsed columns.  Consumers reach members through
@@ -43,6 +47,11 @@ def parse_envelopes(files: DataFrame) -> DataFrame:
     columns: Spark copies a projected expression into every filter pushed
     through it, which would repeat the JSON parse.
     """
+    large = F.col("length") > NATIVE_BYTES
+    return _parse_natively(files.filter(~large)).unionByName(largefiles.whole_members(files.filter(large), PARSED_TYPE))
+
+
+def _parse_natively(files: DataFrame) -> DataFrame:
     J.accept_repeated_names(files)
     text = F.col("content").cast("string")
     parsed = files.select(
@@ -54,9 +63,7 @@ def parse_envelopes(files: DataFrame) -> DataFrame:
         J.is_alone_object(F.col("_text")).alias("_alone"),
         F.is_valid_utf8(F.col("_text")).alias("_utf8"),
     )
-    too_large = F.col("_variants").isNull() & F.col("_strings").isNotNull() & F.col("_alone")
-    kinds = F.when(too_large, F.raise_error(F.concat(F.lit("too large to tell member kinds: "), F.col("path")))
-                   .cast("array<string>")).otherwise(F.transform(F.map_values("_variants"), J.json_type))
+    kinds = F.transform(F.map_values("_variants"), J.json_type)
     readable = F.coalesce((F.col("length") > 0) & F.col("_utf8") & F.col("_strings").isNotNull() & F.col("_alone"),
                           F.lit(False))
     cols = parsed.select(

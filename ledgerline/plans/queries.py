@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import specs
-from ledgerline.operators import filings, logs, manifest
+from ledgerline.operators import filings, largefiles, logs, manifest
 from ledgerline.operators import messages as M
 from ledgerline.operators import profile, publish
 from ledgerline.plans.envelopes import EnvelopeRun, union_all
@@ -52,6 +52,15 @@ def envelope_scan(spark, base):
     return _run(spark, base).scan
 
 
+def large_envelope_lines(spark, base, out_dir: str | None = None):
+    """Every line of every string member of the large files; files that cannot be read are listed beside them."""
+    out = out_dir or fresh_dir(spark, "large-files")
+    largefiles.member_slices(catalog.large_envelope_files(spark, base)).write.mode("overwrite").parquet(f"{out}/slices")
+    sliced = spark.read.parquet(f"{out}/slices")
+    sliced.filter("kind = 'unreadable'").select("path").write.mode("overwrite").parquet(f"{out}/unreadable")
+    return largefiles.slice_lines(sliced)
+
+
 def member_route(spark, base):
     return _run(spark, base).route
 

@@ -21,6 +21,11 @@ def envelope_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "envelope_files").select(*specs.ENVELOPE_COLUMNS)
 
 
+def large_envelope_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed files too big for a reader of whole files, in the same shape as `envelope_files`."""
+    return table(spark, base_dir, "large_envelope_files").select(*specs.ENVELOPE_COLUMNS)
+
+
 def envelope_listing(spark: SparkSession, landing_dir: str, glob: str = "*.json") -> DataFrame:
     """Envelope files straight from a landing folder, in the same shape as `envelope_files`."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")

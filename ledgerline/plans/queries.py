@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import specs
-from ledgerline.operators import filings, largefiles, logs, manifest
+from ledgerline.operators import facts, filings, largefiles, logs, manifest
 from ledgerline.operators import messages as M
-from ledgerline.operators import profile, publish
+from ledgerline.operators import profile, publish, tracing
 from ledgerline.plans.envelopes import EnvelopeRun, union_all
 from ledgerline.plans.loading import LoadRun, submission_collection
 from ledgerline.session import fresh_dir
@@ -167,6 +167,33 @@ def conflicting_submissions(spark, base):
     return filings.conflicting_submissions(_run(spark, base).typed_with_time("sub"))
 
 
+def restated_facts(spark, base):
+    run = _run(spark, base, staged=True)
+    return facts.restated_facts(run.typed_with_time("num"), run.typed_with_time("sub"))
+
+
+def yearly_changes(spark, base):
+    run = _run(spark, base, staged=True)
+    return facts.yearly_changes(run.typed_with_time("num"), run.typed_with_time("sub"))
+
+
+def financial_statements(spark, base):
+    run = _run(spark, base, staged=True)
+    return facts.financial_statements(run.typed("pre"), run.typed("num"), run.typed_with_time("sub"))
+
+
+def filing_trace(spark, base, group: str = DEFAULT_GROUP, as_of=DEFAULT_AS_OF):
+    """How far each filing came on its way from a landed file to the stored collection."""
+    run, load = _run(spark, base, staged=True), _load(spark, base, as_of)
+    return tracing.filing_trace(run.typed("sub"), run.typed("num"), M.normalize_sub(load.decoded, as_of),
+                                M.normalize_num(load.decoded, as_of), catalog.stored_submissions(spark, base),
+                                catalog.consumer_offsets(spark, base), group)
+
+
+def schema_drift(spark, base):
+    return tracing.schema_drift(M.decode(catalog.filing_messages(spark, base)))
+
+
 def publish_envelopes(spark, base, out_dir: str | None = None, kafka: dict | None = None):
     """Parse, profile and publish every landed file; returns the published messages.
 

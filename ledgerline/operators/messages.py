@@ -119,7 +119,7 @@ def readme_passthrough(decoded: DataFrame, as_of: dt.datetime) -> DataFrame:
     return _ok(decoded, specs.README_TOPIC).select(payload.alias("payload"), *lineage(as_of))
 
 
-def _adsh_key(c: Column) -> list[Column]:
+def adsh_key(c: Column) -> list[Column]:
     """Join key on adsh that treats NULL as one ordinary value."""
     return [c.isNull().alias("_k_null"), F.coalesce(c, F.lit("")).alias("_k_text")]
 
@@ -130,13 +130,22 @@ def unique_insert(sub: DataFrame, stored: DataFrame) -> DataFrame:
     Arrival order is (partition, offset).  The first arrival per adsh comes from
     a grouped min, which is combined map-side, so one very common adsh costs
     one row in the shuffle; the rows then join back to it.
+
+    `stored` can have columns partition and offset, of submissions that other
+    batches of the same load inserted.  An earlier arrival still wins over these,
+    so that the result does not depend on how messages fall into batches.
     """
-    keyed = sub.select("*", *_adsh_key(F.col("adsh")))
+    keyed = sub.select("*", *adsh_key(F.col("adsh")))
     firsts = keyed.groupBy("_k_null", "_k_text").agg(F.min(F.struct("partition", "offset")).alias("_first"))
-    stored_keys = stored.select(*_adsh_key(F.col("adsh"))).distinct().withColumn("_stored", F.lit(True))
+    never = F.lit(-1)  # before any arrival
+    place = ([F.coalesce(F.col(c), never).alias(c) for c in ("partition", "offset")] if "offset" in stored.columns
+             else [never.alias("partition"), never.cast("long").alias("offset")])
+    stored_keys = (stored.select(*adsh_key(F.col("adsh")), F.struct(*place).alias("_place"))
+                   .groupBy("_k_null", "_k_text").agg(F.min("_place").alias("_stored")))
     joined = (keyed.join(firsts, ["_k_null", "_k_text"])
               .join(stored_keys, ["_k_null", "_k_text"], "left"))
-    inserted = (F.struct("partition", "offset") == F.col("_first")) & F.col("_stored").isNull()
+    inserted = (F.struct("partition", "offset") == F.col("_first")) & (
+        F.col("_stored").isNull() | (F.col("_first") < F.col("_stored")))
     return joined.withColumn("outcome", F.when(inserted, F.lit("inserted")).otherwise(F.lit("duplicate"))).drop(
         "_k_null", "_k_text", "_first", "_stored")
 

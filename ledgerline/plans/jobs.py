@@ -7,19 +7,19 @@ executors from scan to sink.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerline import specs
 from ledgerline.operators import logs
 from ledgerline.operators import messages as M
-from ledgerline.plans.envelopes import EnvelopeRun
+from ledgerline.plans.envelopes import EnvelopeRun, union_all
 from ledgerline.plans.loading import LoadRun
 from ledgerline.sources import sinks
+from ledgerline.sources.journal import Journal, read_or_empty
 
 
 def publish_files(spark: SparkSession, files: DataFrame, out_dir: str, kafka: dict | None = None) -> DataFrame:
@@ -50,42 +50,64 @@ def publish_files(spark: SparkSession, files: DataFrame, out_dir: str, kafka: di
     return spark.read.parquet(f"{out_dir}/reports/run_summary")
 
 
-COMMIT_COLUMNS = ("group_id", "topic", "partition", "committed_offset", "committed_at")
+def known_submissions(spark: SparkSession, stored: DataFrame, collection: str) -> DataFrame:
+    """The adsh of every stored submission, those that earlier loads added to `collection` included."""
+    return stored.select("adsh").unionByName(read_or_empty(spark, collection, "adsh string"))
 
 
-def _earlier(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """What earlier runs wrote to `path`, empty before the first one."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def resume_group(spark: SparkSession, messages: DataFrame, offsets: DataFrame, stored: DataFrame, out_dir: str,
-                 group: str, as_of: dt.datetime) -> DataFrame:
-    """Load what a consumer group has not committed yet, then commit the new positions.
+def load_next(spark: SparkSession, messages: DataFrame, stored: DataFrame, out_dir: str, group: str, as_of: dt.datetime,
+              earlier: DataFrame | None = None, until: DataFrame | None = None) -> DataFrame:
+    """Load what `group` has not read yet and commit its new positions; returns the outcomes of the messages read.
 
-    Earlier runs into `out_dir` count: their commits tell where to go on, and
-    their submissions are stored ones.  Commits are appended only after the
-    collections are written, so a crash in between re-reads those messages
-    instead of losing them.
+    Positions come from the loads committed in `out_dir`, and from `earlier`, a
+    commit log, if given.  With `until`, also a commit log, only messages before
+    its positions are read.  Rows and positions are committed together, so a
+    load that stops at any point neither loses messages nor loads them twice.
     """
-    earlier = _earlier(spark, f"{out_dir}/commits", offsets.select(*COMMIT_COLUMNS).schema)
-    done = _earlier(spark, f"{out_dir}/load/collections/{specs.SUB.collection}",
-                    stored.select("adsh").schema)
-    known = offsets.select(*COMMIT_COLUMNS).unionByName(earlier)
+    journal = Journal(spark, out_dir)
+    known = journal.positions() if earlier is None else journal.positions().unionByName(earlier.select(*POSITION_LOG))
     selected = M.resume_selection(M.distinct_messages(messages), known, group)
-    run = LoadRun(selected, stored.select("adsh").unionByName(done), as_of)
-    read = run.write(f"{out_dir}/load").select(*M.MESSAGE_ID)
-    commits = (read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
-               .select(F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
-                       F.lit(as_of).cast("timestamp").alias("committed_at")))
-    commits.write.mode("append").parquet(f"{out_dir}/commits")
+    if until is not None:
+        ends = M.committed_positions(until.filter(F.col("group_id") == group)).drop("group_id")
+        selected = (selected.join(F.broadcast(ends), ["topic", "partition"])  # one row for each partition
+                    .filter(F.col("offset") < F.col("committed_offset")).drop("committed_offset"))
+    held = journal.rows(f"collections/{specs.SUB.collection}", "adsh string").select("adsh")
+    load = uuid.uuid4().hex
+    read = LoadRun(selected, stored.select("adsh").unionByName(held), as_of).write(out_dir, mode="overwrite", load=load)
+    journal.commit(load, group, read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")),
+                   as_of)
     return read
 
 
+POSITION_LOG = ("group_id", "topic", "partition", "committed_offset", "committed_at")
+
+
+def resume_group(spark: SparkSession, messages: DataFrame, offsets: DataFrame, stored: DataFrame, out_dir: str,
+                 group: str, as_of: dt.datetime) -> DataFrame:
+    """Load what a consumer group has not committed yet; returns the messages it read."""
+    return load_next(spark, messages, stored, f"{out_dir}/load", group, as_of, earlier=offsets).select(*M.MESSAGE_ID)
+
+
+def load_report(spark: SparkSession, stored: DataFrame, out_dir: str) -> DataFrame:
+    """For every committed load and collection: messages by outcome, and the rows held before and after it."""
+    journal = Journal(spark, out_dir)
+    loads = spark.createDataFrame([(n, load, t, c) for load, n in journal.loads().items()
+                                   for t, c in specs.COLLECTION_OF_TOPIC.items()],
+                                  "run int, load string, topic string, collection string")
+    outcomes = journal.rows("outcomes", "topic string, partition int, offset long, outcome string")
+    counts = outcomes.groupBy("load", "topic").agg(
+        F.count("*").alias("messages"), F.count_if(F.col("outcome") == "duplicate").alias("duplicates"),
+        F.count_if(F.col("outcome") == "dead_letter").alias("dead_letters"))
+    rows = [journal.rows(f"collections/{c}", "created_at timestamp").groupBy("load").agg(F.count("*").alias("inserted"))
+            .withColumn("collection", F.lit(c)) for c in specs.COLLECTION_OF_TOPIC.values()]
+    first = F.when(F.col("collection") == specs.SUB.collection, F.lit(stored.count())).otherwise(0)
+    after = first + F.sum("inserted").over(Window.partitionBy("collection").orderBy("run"))
+    return (loads.join(counts, ["load", "topic"], "left").join(union_all(rows), ["load", "collection"], "left")
+            .na.fill(0, ["messages", "duplicates", "dead_letters", "inserted"]).withColumn("after", after)
+            .select("run", "collection", "messages", (F.col("after") - F.col("inserted")).alias("before"), "inserted",
+                    "duplicates", "dead_letters", "after"))
+
+
 def replay(spark: SparkSession, messages: DataFrame, topics: list[str], from_ts: dt.datetime, out_dir: str,
            as_of: dt.datetime) -> DataFrame:
     """Reprocess chosen topics from a time into a fresh load kept apart from the regular one."""
@@ -100,7 +122,7 @@ def load_topics(spark: SparkSession, messages: DataFrame, stored: DataFrame, top
     """Load only the requested mapped topics, adding to their collections; unknown names are dropped."""
     wanted = [t for t in dict.fromkeys(topics) if t in specs.MAPPED_TOPICS]
     selected = messages.filter(F.col("topic").isin(*wanted)) if wanted else messages.limit(0)
-    run = LoadRun(selected, stored, as_of)
+    run = LoadRun(selected, known_submissions(spark, stored, f"{out_dir}/collections/{specs.SUB.collection}"), as_of)
     if not wanted:
         return run.outcomes
     return run.write(out_dir, collections=[specs.COLLECTION_OF_TOPIC[t] for t in wanted])

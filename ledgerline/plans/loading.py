@@ -66,22 +66,25 @@ class LoadRun:
         self.sub_outcomes.unpersist()
         self.decoded.unpersist()
 
-    def write(self, out_dir: str, collections: list[str] | None = None, mode: str = "append") -> DataFrame:
+    def write(self, out_dir: str, collections: list[str] | None = None, mode: str = "append",
+              load: str | None = None) -> DataFrame:
         """Write collections, dead letters, outcomes and metrics under `out_dir`; returns this load's outcomes.
 
         Loads add to what is there.  Without `collections` all five are written.
+        A load with a name writes into folders of that name, see `Journal`.
         """
-        outcomes = f"{out_dir}/outcomes/load={uuid.uuid4().hex}"
+        outcomes = f"{out_dir}/outcomes/load={load or uuid.uuid4().hex}"
+        own = f"/load={load}" if load else ""
         names = list(specs.COLLECTION_OF_TOPIC.values()) if collections is None else collections
         lookup = {t.collection: t.lookup for t in specs.TABLES}
         self.cache()
         try:
             for name in names:
-                sinks.write_collection(self.collection(name), f"{out_dir}/collections/{name}",
+                sinks.write_collection(self.collection(name), f"{out_dir}/collections/{name}{own}",
                                        lookup.get(name, ()), mode)
-            sinks.write_dead_letters(self.dead_letters, f"{out_dir}/dead_letters", mode)
+            sinks.write_dead_letters(self.dead_letters, f"{out_dir}/dead_letters{own}", mode)
             self.outcomes.write.mode(mode).parquet(outcomes)
-            self.summary.write.mode(mode).parquet(f"{out_dir}/metrics")
+            self.summary.write.mode(mode).parquet(f"{out_dir}/metrics{own}")
         finally:
             self.release()
         return self.messages.sparkSession.read.parquet(outcomes)

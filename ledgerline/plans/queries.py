@@ -250,11 +250,20 @@ def readme_passthrough(spark, base, as_of=DEFAULT_AS_OF):
 
 def unique_insert(spark, base, as_of=DEFAULT_AS_OF, out_dir: str | None = None):
     """Add the submissions that are new to the submission collection; returns every submission's outcome."""
-    run = _load(spark, base, as_of)
+    from ledgerline.plans.jobs import known_submissions
+
     out = out_dir or fresh_dir(spark, "new-submissions")
-    sinks.write_collection(run.collection(specs.SUB.collection), f"{out}/collections/{specs.SUB.collection}",
-                           specs.SUB.lookup, "append")
-    return run.sub_outcomes.select("partition", "offset", "adsh", "outcome")
+    collection = f"{out}/collections/{specs.SUB.collection}"
+    stored = known_submissions(spark, catalog.stored_submissions(spark, base), collection)
+    run = LoadRun(catalog.filing_messages(spark, base), stored, as_of)
+    outcomes = f"{out}/outcomes/load={uuid.uuid4().hex}"
+    run.sub_outcomes.persist()
+    try:
+        run.sub_outcomes.select("partition", "offset", "adsh", "outcome").write.parquet(outcomes)
+        sinks.write_collection(run.collection(specs.SUB.collection), collection, specs.SUB.lookup, "append")
+    finally:
+        run.sub_outcomes.unpersist()
+    return spark.read.parquet(outcomes)
 
 
 def dead_letters(spark, base, as_of=DEFAULT_AS_OF, out_dir: str | None = None):
@@ -301,6 +310,20 @@ def stream_resume(spark, base, group: str = DEFAULT_GROUP, as_of=DEFAULT_AS_OF,
                         catalog.stored_submissions(spark, base), out, group, as_of)
 
 
+def successive_loads(spark, base, group: str = DEFAULT_GROUP, as_of=DEFAULT_AS_OF, out_dir: str | None = None):
+    """Two loads into the same collections: what the group had read before it stopped, then all the rest.
+
+    Returns what each load did to each collection.
+    """
+    from ledgerline.plans.jobs import load_next, load_report
+
+    out = out_dir or fresh_dir(spark, "successive")
+    messages, stored = catalog.filing_messages(spark, base), catalog.stored_submissions(spark, base)
+    load_next(spark, messages, stored, out, group, as_of, until=catalog.consumer_offsets(spark, base))
+    load_next(spark, messages, stored, out, group, as_of)
+    return load_report(spark, stored, out)
+
+
 def replay_from_timestamp(spark, base, topics=DEFAULT_REPLAY_TOPICS, from_ts=DEFAULT_REPLAY_FROM,
                           as_of=DEFAULT_AS_OF, out_dir: str | None = None):
     """Replay chosen topics from a time into a fresh, separate load; returns its outcomes."""

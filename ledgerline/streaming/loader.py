@@ -4,7 +4,9 @@ Each micro-batch runs the batch load plan on the messages it brings, minus
 those already loaded by earlier batches (replayed copies), against the
 submission collection as it stands: the earlier content plus everything
 inserted by earlier batches.  First-wins state therefore lives in the target
-tables themselves and survives restarts.
+tables themselves and survives restarts.  If a later batch brings an earlier
+arrival, it is inserted too, and takes the place of the one before: `loaded` and
+`loaded_submissions` give the result, which is the same for all groupings.
 
 Every output of batch N goes to a ``batch_id=N`` folder written in overwrite
 mode, and reads of earlier state skip that folder, so a batch that Spark
@@ -26,7 +28,7 @@ from ledgerline.operators import messages as M
 from ledgerline.plans.loading import LoadRun
 from ledgerline.sources import sinks
 
-SUB_STATE_COLUMNS = ["adsh"]
+SUB_STATE = ["adsh", "kafka_metadata.partition", "kafka_metadata.offset"]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -56,9 +58,10 @@ def load_batch(batch: DataFrame, batch_id: int, out_dir: str, stored: DataFrame,
     fresh = M.distinct_messages(batch)
     seen = _earlier(spark, f"{out_dir}/outcomes", batch_id, M.MESSAGE_ID)
     if seen is not None:
-        fresh = fresh.join(seen, M.MESSAGE_ID, "left_anti")
-    state = stored.select(*SUB_STATE_COLUMNS)
-    inserted = _earlier(spark, f"{out_dir}/collections/{specs.SUB.collection}", batch_id, SUB_STATE_COLUMNS)
+        ends = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
+        fresh = fresh.join(seen.filter(F.col("offset").between(ends.low, ends.high)), M.MESSAGE_ID, "left_anti")
+    state = stored.select("adsh", F.lit(-1).alias("partition"), F.lit(-1).cast("long").alias("offset"))
+    inserted = _earlier(spark, f"{out_dir}/collections/{specs.SUB.collection}", batch_id, SUB_STATE)
     if inserted is not None:
         state = state.unionByName(inserted)
     run = LoadRun(fresh, state, as_of).cache()
@@ -134,6 +137,26 @@ def kafka_stream(spark: SparkSession, servers: str, topics, starting_offsets: st
     return reader.load()
 
 
-def loaded(spark: SparkSession, out_dir: str, what: str = "outcomes") -> DataFrame:
-    """What the stream has written so far, without the batch folder column."""
-    return spark.read.parquet(f"{out_dir}/{what}").drop("batch_id")
+def loaded_submissions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The inserted submissions, without those whose place an earlier arrival has taken since."""
+    rows = spark.read.parquet(f"{out_dir}/collections/{specs.SUB.collection}").drop("batch_id")
+    return rows.join(_replaced(rows), F.col("kafka_metadata") == F.col("_replaced"), "left_anti")
+
+
+def _replaced(submissions: DataFrame) -> DataFrame:
+    """Source messages of all but the first arrival of each adsh."""
+    place = F.struct("kafka_metadata.partition", "kafka_metadata.offset")
+    keyed = submissions.select(*M.adsh_key(F.col("adsh")), "kafka_metadata", place.alias("_place"))
+    firsts = keyed.groupBy("_k_null", "_k_text").agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+    return (keyed.join(firsts.filter("_n > 1"), ["_k_null", "_k_text"]).filter("_place <> _first")
+            .select(F.col("kafka_metadata").alias("_replaced")))
+
+
+def loaded(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The outcome of every message so far; a submission that an earlier arrival has replaced is a duplicate."""
+    outcomes = spark.read.parquet(f"{out_dir}/outcomes").drop("batch_id")
+    submissions = spark.read.parquet(f"{out_dir}/collections/{specs.SUB.collection}")
+    replaced = _replaced(submissions).select("_replaced.topic", "_replaced.partition", "_replaced.offset",
+                                             F.lit(True).alias("_late"))
+    return (outcomes.join(replaced, M.MESSAGE_ID, "left")
+            .withColumn("outcome", F.when(F.col("_late"), F.lit("duplicate")).otherwise(F.col("outcome"))).drop("_late"))

@@ -104,15 +104,12 @@ def is_integer_literal(v: Column) -> Column:
         F.schema_of_variant(v).startswith("DECIMAL(") & F.schema_of_variant(v).endswith(",0)"))
 
 
-def as_text(v: Column) -> Column:
-    """A JSON string as is, NULL for absent or null, any other value as its JSON text."""
+def as_text(v: Column, written: Column) -> Column:
+    """A JSON string as is, NULL for absent or null, any other value as its JSON text in `written`."""
     t = json_type(v)
-    d = F.try_variant_get(v, "$", "double")
-    non_finite = (F.schema_of_variant(v) == "DOUBLE") & (F.isnan(d) | d.isin(float("inf"), float("-inf")))
     return (F.when(t == "string", F.variant_get(v, "$", "string"))
             .when(t.isNull() | (t == "null"), F.lit(None).cast("string"))
-            .when(non_finite, d.cast("string"))
-            .otherwise(F.to_json(v)))
+            .otherwise(written))
 
 
 def _number(v: Column) -> Column:
@@ -150,10 +147,29 @@ def lenient_int(v: Column, fallback: Column) -> Column:
     )
 
 
+# A string, or a number as written.
+LITERALS = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?(?:[0-9][0-9.eE+-]*+|Infinity|NaN))'
+# Code points that are no characters mark both ends of a number while it is read as a string.
+_OPEN, _CLOSE = "\ufdd0", "\ufdd1"
+
+
 def object_texts(text: Column) -> Column:
-    """Top-level fields of a JSON object as map<string,string>, numbers as written, last value per name."""
-    raw = F.from_json(text, "map<string,string>", STRICT)
-    return F.when(raw.isNotNull(), F.map_from_entries(last_wins(F.map_entries(raw))))
+    """Top-level fields of a JSON object as map<string,string>, numbers as written, last value per name.
+
+    Spark's reader writes numbers anew (1e3 as 1000.0), within objects and arrays
+    too.  So they are put in quotes before it reads the text, and taken out after.
+    """
+    def replace(c: Column, *pairs: tuple[str, str]) -> Column:
+        for old, new in pairs:
+            c = F.replace(c, F.lit(old), F.lit(new))
+        return c
+
+    marked = F.regexp_replace(text, LITERALS, f"$1{_OPEN}$2{_CLOSE}")
+    quoted = replace(marked, (_OPEN + _CLOSE, ""), (_OPEN, '"' + _OPEN), (_CLOSE, _CLOSE + '"'))
+    raw = F.from_json(quoted, "map<string,string>", STRICT)
+    plain = F.transform_values(F.map_from_entries(last_wins(F.map_entries(raw))), lambda k, v: replace(
+        v, ('"' + _OPEN, ""), (_CLOSE + '"', ""), (_OPEN, ""), (_CLOSE, "")))
+    return F.when(raw.isNotNull(), plain)
 
 
 def strict_int(v: Column, written: Column) -> Column:

@@ -51,26 +51,35 @@ def lineage(as_of: dt.datetime) -> list[Column]:
 def _extras(declared: list[str]) -> Column:
     skip = F.array(*[F.lit(n) for n in list(declared) + list(LINEAGE_FIELDS)])
     undeclared = F.map_filter(F.col("fields"), lambda k, v: ~F.array_contains(skip, k))
-    return F.transform_values(undeclared, lambda k, v: F.when(J.json_type(v) == "string",
-                                                               F.variant_get(v, "$", "string"))
-                              .otherwise(J.as_text(v))).alias("extras")
+    return F.transform_values(undeclared, lambda k, v: F.coalesce(
+        J.as_text(v, F.col("written")[k]), F.lit("null"))).alias("extras")
 
 
 def _f(name: str) -> Column:
     return F.col("fields")[name]
 
 
+def _text(name: str) -> Column:
+    return J.as_text(_f(name), F.col("written")[name])
+
+
 def _ok(decoded: DataFrame, topic: str) -> DataFrame:
     return decoded.filter((F.col("topic") == topic) & (F.col("status") == "ok"))
 
 
+def _written(decoded: DataFrame, topic: str) -> DataFrame:
+    """A topic's objects with their fields as written; the generator keeps Spark from reading them once a column."""
+    written = F.array(F.struct(J.object_texts(F.col("text")).alias("written")))
+    return _ok(decoded, topic).select("*", F.inline_outer(written))
+
+
 def normalize_num(decoded: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Reported-numbers records: qtrs, value and ddate retyped, lineage added."""
     s = specs.NUM
     conv = {"qtrs": J.lenient_int(_f("qtrs"), F.lit(0)), "value": J.lenient_double(_f("value")),
             "ddate": J.date_text(_f("ddate"))}
-    cols = [conv.get(n, J.as_text(_f(n))).alias(n) for n in s.names]
-    return _ok(decoded, s.topic).select(*cols, _extras(s.names), *lineage(as_of))
+    cols = [conv.get(n, _text(n)).alias(n) for n in s.names]
+    return _written(decoded, s.topic).select(*cols, _extras(s.names), *lineage(as_of))
 
 
 def normalize_pre(decoded: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -79,8 +88,8 @@ def normalize_pre(decoded: DataFrame, as_of: dt.datetime) -> DataFrame:
     null_int = F.lit(None).cast("int")
     conv = {"report": J.lenient_int(_f("report"), null_int), "line": J.lenient_int(_f("line"), null_int),
             "inpth": J.one_flag(_f("inpth"))}
-    cols = [conv.get(n, J.as_text(_f(n))).alias(n) for n in s.names]
-    return _ok(decoded, s.topic).select(*cols, _extras(s.names), *lineage(as_of))
+    cols = [conv.get(n, _text(n)).alias(n) for n in s.names]
+    return _written(decoded, s.topic).select(*cols, _extras(s.names), *lineage(as_of))
 
 
 def normalize_sub(decoded: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -90,7 +99,7 @@ def normalize_sub(decoded: DataFrame, as_of: dt.datetime) -> DataFrame:
     """
     s = specs.SUB
     null_int = F.lit(None).cast("int")
-    written = J.object_texts(F.col("text"))
+    written = F.col("written")
     conv = {
         "cik": J.strict_int(_f("cik"), written["cik"]), "sic": J.strict_int(_f("sic"), written["sic"]),
         "nciks": J.strict_int(_f("nciks"), written["nciks"]),
@@ -100,16 +109,16 @@ def normalize_sub(decoded: DataFrame, as_of: dt.datetime) -> DataFrame:
                            J.prefix_date_text(F.variant_get(_f("accepted"), "$", "string"))),
         "wksi": J.one_flag(_f("wksi")), "detail": J.one_flag(_f("detail")), "prevrpt": J.bool_only(_f("prevrpt")),
     }
-    cols = [conv.get(n, J.as_text(_f(n))).alias(n) for n in s.names]
-    return _ok(decoded, s.topic).select(*cols, _extras(s.names), *lineage(as_of), "partition", "offset")
+    cols = [conv.get(n, _text(n)).alias(n) for n in s.names]
+    return _written(decoded, s.topic).select(*cols, _extras(s.names), *lineage(as_of), "partition", "offset")
 
 
 def normalize_tag(decoded: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Taxonomy-tag records: custom and abstract retyped, lineage added."""
     s = specs.TAG
     conv = {"custom": J.one_flag(_f("custom")), "abstract": J.one_flag(_f("abstract"))}
-    cols = [conv.get(n, J.as_text(_f(n))).alias(n) for n in s.names]
-    return _ok(decoded, s.topic).select(*cols, _extras(s.names), *lineage(as_of))
+    cols = [conv.get(n, _text(n)).alias(n) for n in s.names]
+    return _written(decoded, s.topic).select(*cols, _extras(s.names), *lineage(as_of))
 
 
 def readme_passthrough(decoded: DataFrame, as_of: dt.datetime) -> DataFrame:

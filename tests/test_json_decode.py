@@ -215,3 +215,11 @@ def test_normalize_num_matches_brute_force(spark, data_dir, folder):
         assert (gv is None and v is None) or (gv != gv and v != v) or gv == v, (k, got[k], want[k])
         if a is not None:
             assert ga == a
+
+
+@pytest.mark.parametrize("written", ["2.0", "1e3", "-0", "1E-2", "12345678901234567890.10", '{"a":1.0,"b":["x 1.0\\"2",2.50]}', "true"])
+def test_other_values_in_text_columns_stay_as_written(spark, written):
+    value = f'{{"adsh": {written}, "tag": "3.0", "more": {written}, "none": null, "footnote": null}}'
+    decoded = M.decode(messages(spark, [("financial_numbers", 0, 0, "k", value, 0)]))
+    row = M.normalize_num(decoded, dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)).first()
+    assert (row.adsh, row.tag, row.footnote, row.extras) == (written, "3.0", None, {"more": written, "none": "null"})

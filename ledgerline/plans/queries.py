@@ -22,7 +22,7 @@ from ledgerline.operators import profile, publish, tracing
 from ledgerline.plans.envelopes import EnvelopeRun, union_all
 from ledgerline.plans.loading import LoadRun, submission_collection
 from ledgerline.session import fresh_dir
-from ledgerline.sources import catalog, sinks
+from ledgerline.sources import catalog, lookups, sinks
 
 # Load time stamped on records and dead letters, and check time of the daily log checks.
 DEFAULT_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -351,6 +351,25 @@ def numbers_by_adsh(spark, base, adsh: str | None = None, as_of=DEFAULT_AS_OF, o
     return lookup_numbers_by_adsh(spark, _load(spark, base, as_of), out, adsh)
 
 
+def store_collections(spark, base, out_dir: str, as_of=DEFAULT_AS_OF) -> None:
+    """Load all messages and store the four filing collections with an index on each lookup column."""
+    run = _load(spark, base, as_of).cache()
+    try:
+        found = {t.collection: run.collection(t.collection) for t in specs.TABLES if t is not specs.SUB}
+        found[specs.SUB.collection] = submission_collection(catalog.stored_submissions(spark, base), run.sub_outcomes)
+        lookups.store(found, out_dir)
+    finally:
+        run.release()
+
+
+def indexed_lookups(spark, base, wanted: list[tuple[str, str, str]] | None = None, as_of=DEFAULT_AS_OF,
+                    out_dir: str | None = None):
+    """Lookups by (collection, column, value) in the stored collections; by default one for each indexed column."""
+    out = out_dir or fresh_dir(spark, "indexed")
+    store_collections(spark, base, out, as_of)
+    return lookups.look_up(spark, out, lookups.smallest_values(spark, out) if wanted is None else wanted)
+
+
 def numbers_by_date_range(spark, base, from_date=DEFAULT_DATE_RANGE[0], to_date=DEFAULT_DATE_RANGE[1],
                           as_of=DEFAULT_AS_OF, out_dir: str | None = None):
     """Range lookup of numbers by data date in the num collection."""

@@ -195,3 +195,14 @@ def daily_run(spark: SparkSession, expected: DataFrame, files: DataFrame, log_re
         failed = failed or verdict is False
         rows.append((name, i, verdict))
     return spark.createDataFrame(rows, "stage string, ordinal int, passed boolean")
+
+
+class RunFailed(RuntimeError):
+    """A stage of the daily run did not pass."""
+
+
+def require_passed(verdicts: DataFrame) -> None:
+    """Fail the caller if any stage of a daily run failed, naming it."""
+    failed = verdicts.filter("passed = false").select("stage").first()
+    if failed:
+        raise RunFailed(f"the daily run failed at its stage '{failed.stage}'")

@@ -1,6 +1,8 @@
 import datetime as dt
 
+import pytest
 from ledgerline.operators import logs
+from ledgerline.plans import jobs
 
 UTC = dt.timezone.utc
 
@@ -67,3 +69,11 @@ def test_documents_are_parsed_in_one_place(spark):
         parsing = [line for line in plan if "from_json" in line]
         assert len(parsing) == 1 and "Generate explode" in parsing[0] and parsing[0].count("from_json") <= 6
         assert len(result.collect()) == 1
+
+
+def test_a_failed_stage_fails_the_run(spark):
+    verdicts = spark.createDataFrame([("input", 1, True), ("publish", 2, False), ("fresh", 3, None)],
+                                     "stage string, ordinal int, passed boolean")
+    with pytest.raises(jobs.RunFailed, match="publish"):
+        jobs.require_passed(verdicts)
+    jobs.require_passed(verdicts.filter("ordinal = 1"))

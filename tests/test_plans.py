@@ -27,8 +27,10 @@ def test_no_python_evaluation(spark, data_dir):
 
 
 def test_envelope_scan_reads_each_file_once_per_table(spark, data_dir):
-    df = Q.typed_num(spark, f"{data_dir}/sf0.001")
-    assert plan(df).count("FileScan parquet") == 1
+    text = plan(Q.typed_num(spark, f"{data_dir}/sf0.001"))
+    # One scan for files that Spark's own reader takes and one for larger ones; no file is in both.
+    assert text.count("FileScan parquet") == 2
+    assert text.count("LessThanOrEqual(length,16000000)") == text.count("GreaterThan(length,16000000)") == 1
 
 
 def test_lookup_filter_reaches_the_scan(spark, data_dir, scratch):

@@ -14,8 +14,12 @@ from ledgerline.functions.text import compact_date
 
 SERIES = ("cik", "tag", "version", "coreg", "qtrs", "uom")
 FACT = ("cik", "tag", "version", "coreg", "ddate", "qtrs", "uom")
+QUARTERLY = ("cik", "tag", "version", "coreg", "uom")
 REPORTED = ("coreg", "ddate", "qtrs", "uom", "value")
 ARRIVAL = ("modification_time", "path", "line_no")
+# Currency codes, and the longest period in quarters that a single quarter is worked out from.
+MONEY = r"^[A-Z]{3}\z"
+LONGEST_PERIOD = 4
 # Tasks that the rows of one filing are dealt to where they meet its submission.
 SALTS = 32
 
@@ -59,17 +63,22 @@ def restated_facts(num: DataFrame, sub: DataFrame) -> DataFrame:
     return filer_facts(num, sub).filter("distinct_values > 1")
 
 
+def dated_facts(num: DataFrame, sub: DataFrame) -> DataFrame:
+    """SERIES, day and latest value of each fact; only finite values on valid days count."""
+    finite = ~F.isnan("last_value") & (F.abs("last_value") < float("inf"))
+    return (filer_facts(num, sub).filter(finite)
+            .select(*SERIES, compact_date(F.col("ddate")).alias("day"), F.col("last_value").alias("value"))
+            .filter("day is not null"))
+
+
 def yearly_changes(num: DataFrame, sub: DataFrame) -> DataFrame:
     """Every fact beside the same one a year earlier, by its latest value.
 
-    Only finite values on valid days count; 29 February has no day a year
-    earlier or later.  Each fact stands for itself and for its successor's
-    predecessor, so both meet in one grouping instead of a join.
+    29 February has no day a year earlier or later.  Each fact stands for itself
+    and for its successor's predecessor, so both meet in one grouping instead of
+    a join.
     """
-    finite = ~F.isnan("last_value") & (F.abs("last_value") < float("inf"))
-    facts = (filer_facts(num, sub).filter(finite)
-             .select(*SERIES, compact_date(F.col("ddate")).alias("day"), F.col("last_value").alias("value"))
-             .filter("day is not null"))
+    facts = dated_facts(num, sub)
     leap = F.date_format("day", "MMdd") == "0229"
     own = F.struct(F.col("day").alias("ddate"), F.col("value"), F.lit(None).cast("double").alias("previous"))
     later = F.struct(F.add_months("day", 12).alias("ddate"), F.lit(None).cast("double").alias("value"),
@@ -83,6 +92,31 @@ def yearly_changes(num: DataFrame, sub: DataFrame) -> DataFrame:
                     F.when(F.col("previous") != 0, 100 * change / F.abs("previous")).alias("change_pct")))
 
 
+def standalone_quarters(num: DataFrame, sub: DataFrame) -> DataFrame:
+    """Every figure by single quarters, as reported or worked out from longer periods.
+
+    A quarter that was not reported alone is a period of n quarters minus the one
+    of n - 1 quarters that ends a quarter earlier, by the smallest n from 2 to 4
+    that has both.  Only money is subtracted, and only between ends of months.
+    Each period stands for its own end and, if a longer one may need it, for the
+    end a quarter later, so all meet in one grouping instead of joins.
+    """
+    facts = dated_facts(num, sub).filter(F.col("qtrs").between(1, LONGEST_PERIOD))
+    own = F.struct(F.col("day").alias("quarter_end"), F.col("qtrs").alias("full"), F.lit(None).cast("int").alias("part"))
+    later = F.struct(F.last_day(F.add_months("day", 3)).alias("quarter_end"), F.lit(None).cast("int").alias("full"),
+                     (F.col("qtrs") + 1).alias("part"))
+    needed = (F.col("qtrs") < LONGEST_PERIOD) & F.col("uom").rlike(MONEY) & (F.col("day") == F.last_day("day"))
+    ends = facts.select(*QUARTERLY, "value", F.explode(F.when(needed, F.array(own, later)).otherwise(F.array(own))).alias("e"))
+    periods = range(1, LONGEST_PERIOD + 1)
+    met = ends.select(*QUARTERLY, "value", "e.*").groupBy(*QUARTERLY, "quarter_end").agg(
+        *[F.max(F.when(F.col("full") == n, F.col("value"))).alias(f"full{n}") for n in periods],
+        *[F.max(F.when(F.col("part") == n, F.col("value"))).alias(f"part{n}") for n in periods[1:]])
+    found = F.coalesce(*[F.when(value.isNotNull(), F.struct(value.alias("value"), F.lit(n).alias("from_qtrs")))
+                         for n in periods for value in [F.col("full1") if n == 1 else F.col(f"full{n}") - F.col(f"part{n}")]])
+    return (met.select(*QUARTERLY, "quarter_end", found.alias("found")).filter("found is not null")
+            .select(*QUARTERLY, "quarter_end", "found.*"))
+
+
 def financial_statements(pre: DataFrame, num: DataFrame, sub: DataFrame) -> DataFrame:
     """Every presentation line with its filer and each different fact of its filing, tag and version.
 

@@ -20,6 +20,7 @@ from ledgerline.operators import facts, filings, largefiles, logs, manifest
 from ledgerline.operators import messages as M
 from ledgerline.operators import profile, publish, tracing
 from ledgerline.plans.envelopes import EnvelopeRun, union_all
+from ledgerline.plans.filers import FilerHistory
 from ledgerline.plans.loading import LoadRun, submission_collection
 from ledgerline.session import fresh_dir
 from ledgerline.sources import catalog, lookups, sinks
@@ -177,6 +178,18 @@ def yearly_changes(spark, base):
     return facts.yearly_changes(run.typed_with_time("num"), run.typed_with_time("sub"))
 
 
+def standalone_quarters(spark, base):
+    run = _run(spark, base, staged=True)
+    return facts.standalone_quarters(run.typed_with_time("num"), run.typed_with_time("sub"))
+
+
+def filer_history(spark, base, out_dir: str | None = None):
+    """Each filer's master data over time, after taking the landed files into the history under `out_dir`."""
+    history = FilerHistory(spark, out_dir or fresh_dir(spark, "filers"))
+    history.take_in(catalog.envelope_files(spark, base))
+    return history.versions()
+
+
 def financial_statements(spark, base):
     run = _run(spark, base, staged=True)
     return facts.financial_statements(run.typed("pre"), run.typed("num"), run.typed_with_time("sub"))

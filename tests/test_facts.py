@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import json
 import math
+import re
 
 import pytest
 
@@ -65,16 +66,25 @@ def test_restated_facts(spark, base, reported):
             for r in got} == expected
 
 
-def test_yearly_changes(spark, base, reported):
-    latest = {}
+def valid_day(text):
+    try:
+        return dt.datetime.strptime(text or "", "%Y%m%d").date() if len(text or "") == 8 else None
+    except ValueError:
+        return None
+
+
+@pytest.fixture(scope="module")
+def latest(reported):
+    found = {}
     for key, own in reported.items():
         r = dict(zip(facts.FACT, key))
-        try:
-            day = dt.datetime.strptime(r["ddate"] or "", "%Y%m%d").date() if len(r["ddate"] or "") == 8 else None
-        except ValueError:
-            day = None
+        day = valid_day(r["ddate"])
         if day and math.isfinite(own[-1]["value"]):
-            latest[tuple(r[c] for c in facts.SERIES), day] = own[-1]["value"]
+            found[tuple(r[c] for c in facts.SERIES), day] = own[-1]["value"]
+    return found
+
+
+def test_yearly_changes(spark, base, latest):
     expected = {}
     for (series, day), value in latest.items():
         if (day.month, day.day) != (2, 29) and (before := latest.get((series, day.replace(year=day.year - 1)))) is not None:
@@ -85,6 +95,53 @@ def test_yearly_changes(spark, base, reported):
             for r in got} == expected
 
 
+def single_quarters(periods):
+    """(series, day) -> (value, quarters) from {(series, qtrs, day): value}; a series ends with its unit."""
+    found = {}
+    for series, n, day in sorted(periods, key=lambda k: k[1] or 0):
+        if n == 1:
+            found[series, day] = periods[series, n, day], 1
+        elif n in (2, 3, 4) and (series, day) not in found and re.fullmatch("[A-Z]{3}", series[-1] or ""):
+            if (day + dt.timedelta(1)).day == 1:
+                months = day.year * 12 + day.month - 3
+                before = dt.date(months // 12, months % 12 + 1, 1) - dt.timedelta(1)
+                if (series, n - 1, before) in periods:
+                    found[series, day] = periods[series, n, day] - periods[series, n - 1, before], n
+    return found
+
+
+def test_standalone_quarters(spark, base, latest):
+    expected = single_quarters({(s[:4] + s[5:], s[4], day): v for (s, day), v in latest.items()})
+    got = rows(Q.standalone_quarters(spark, base))
+    assert len(got) == len(expected) > 0
+    assert {(tuple(r[c] for c in facts.QUARTERLY), r["quarter_end"]): (r["value"], r["from_qtrs"]) for r in got} == expected
+
+
+def test_quarters_worked_out_from_longer_periods(spark):
+    at = dt.datetime(2024, 1, 1)
+    sub = spark.createDataFrame([(at, "f", 1, "a", 7, "n", "10-K")],
+                                "modification_time timestamp, path string, line_no int, adsh string, cik int, name string, form string")
+
+    def quarters(*reported):
+        num = spark.createDataFrame([(at, "f", i, "a", "t", "v", None, day, n, uom, float(value))
+                                     for i, (day, n, uom, value) in enumerate(reported)],
+                                    "modification_time timestamp, path string, line_no int, adsh string, tag string, "
+                                    "version string, coreg string, ddate string, qtrs int, uom string, value double")
+        return {(str(r["quarter_end"]), r["uom"]): (r["value"], r["from_qtrs"]) for r in rows(facts.standalone_quarters(num, sub))}
+
+    year = [("20230331", 1, 10), ("20230630", 2, 30), ("20230930", 3, 60), ("20231231", 4, 100)]
+    assert quarters(*[(d, n, "USD", v) for d, n, v in year]) == {
+        ("2023-03-31", "USD"): (10, 1), ("2023-06-30", "USD"): (20, 2), ("2023-09-30", "USD"): (30, 3), ("2023-12-31", "USD"): (40, 4)}
+    assert quarters(*[(d, n, "shares", v) for d, n, v in year]) == {("2023-03-31", "shares"): (10, 1)}
+    # The end of February stands three months after the end of November; the 28th does not in a leap year.
+    assert quarters(("20231130", 1, "USD", 1), ("20240229", 2, "USD", 5), ("20240228", 2, "USD", 9)) == {
+        ("2023-11-30", "USD"): (1, 1), ("2024-02-29", "USD"): (4, 2)}
+    # A reported quarter counts before any difference, and the shortest period before longer ones.
+    assert quarters(("20230331", 1, "USD", 1), ("20230331", 2, "USD", 2), ("20230630", 2, "USD", 5), ("20230630", 3, "USD", 9),
+                    ("20230630", 1, "EUR", 3), ("20230331", 1, "EUR", 1), ("20230630", 2, "EUR", 9)) == {
+        ("2023-03-31", "USD"): (1, 1), ("2023-06-30", "USD"): (4, 2), ("2023-03-31", "EUR"): (1, 1), ("2023-06-30", "EUR"): (3, 1)}
+
+
 def test_financial_statements(spark, base, typed, firsts):
     found = collections.defaultdict(set)
     for r in typed["num"]:

@@ -18,7 +18,7 @@ CONTRACT_ORDER = ("ip", "timestamp", "method", "url", "protocol", "status", "byt
 DEFAULT_LOOKBACK = dt.timedelta(minutes=10)
 
 
-def _with_fields(logs: DataFrame) -> DataFrame:
+def document_fields(logs: DataFrame) -> DataFrame:
     """_id and the document's top-level fields, NULL unless it is exactly one JSON object.
 
     The generator keeps the parse in one place; as a plain column it would be
@@ -47,7 +47,7 @@ def record_contract(logs: DataFrame) -> DataFrame:
         ok = _integer_like(v) if name in INTEGER_FIELDS else F.coalesce(J.json_type(v) == "string", F.lit(False))
         checks.append(F.when(~ok, F.lit(name)))
     errors = F.when(fields.isNull(), F.array(F.lit("doc"))).otherwise(F.array_compact(F.array(*checks)))
-    return _with_fields(logs).select("_id", errors.alias("errors"))
+    return document_fields(logs).select("_id", errors.alias("errors"))
 
 
 def cutoff_text(as_of: dt.datetime, lookback: dt.timedelta = DEFAULT_LOOKBACK) -> str:
@@ -60,7 +60,7 @@ def recent_filter(logs: DataFrame, as_of: dt.datetime, lookback: dt.timedelta =
     """Documents whose current_time text is at or after the cutoff, compared as text."""
     v = F.col("fields")[TIME_FIELD]
     stamp = F.when(J.json_type(v) == "string", F.variant_get(v, "$", "string"))
-    return (_with_fields(logs).select("_id", stamp.alias("current_time"))
+    return (document_fields(logs).select("_id", stamp.alias("current_time"))
             .filter(F.col("current_time") >= F.lit(cutoff_text(as_of, lookback))))
 
 

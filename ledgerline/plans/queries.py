@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline import specs
 from ledgerline.operators import facts, filings, largefiles, logs, manifest
 from ledgerline.operators import messages as M
-from ledgerline.operators import profile, publish, tracing
+from ledgerline.operators import profile, publish, sessions, tags, tracing
 from ledgerline.plans.envelopes import EnvelopeRun, union_all
 from ledgerline.plans.filers import FilerHistory
 from ledgerline.plans.loading import LoadRun, submission_collection
@@ -183,6 +183,10 @@ def standalone_quarters(spark, base):
     return facts.standalone_quarters(run.typed_with_time("num"), run.typed_with_time("sub"))
 
 
+def custom_tag_matches(spark, base, k: int = 3):
+    return tags.custom_tag_matches(_run(spark, base).typed_with_time("tag"), k)
+
+
 def filer_history(spark, base, out_dir: str | None = None):
     """Each filer's master data over time, after taking the landed files into the history under `out_dir`."""
     history = FilerHistory(spark, out_dir or fresh_dir(spark, "filers"))
@@ -438,6 +442,18 @@ def latest_records(spark, base, n: int = 5):
     return logs.latest_records(catalog.log_records(spark, base), n)
 
 
+def client_sessions(spark, base, gap: dt.timedelta = sessions.DEFAULT_GAP, out_dir: str | None = None,
+                    max_files_per_trigger: int | None = None):
+    """Visits of each client, from the access log read as a stream."""
+    from ledgerline.streaming import loader
+    from ledgerline.streaming.sessions import start_sessions, stored_sessions
+
+    out = out_dir or fresh_dir(spark, "sessions")
+    stream = loader.file_stream(spark, f"{base.rstrip('/')}/log_records.parquet", "_id string, doc string", max_files_per_trigger)
+    start_sessions(stream, f"{out}/out", f"{out}/checkpoint", gap).awaitTermination()
+    return stored_sessions(spark, f"{out}/out")
+
+
 def validation_gate(spark, base):
     return logs.validation_gate(catalog.log_records(spark, base))
 

@@ -118,6 +118,11 @@ def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int
         StructField("partition", IntegerType()), StructField("offset", LongType()),
         StructField("timestamp", TimestampType()), StructField("timestampType", IntegerType()),
     ])
+    return file_stream(spark, source, schema, max_files_per_trigger)
+
+
+def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files of a folder, or one such file, as a stream in arrival order."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

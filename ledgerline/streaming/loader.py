@@ -18,7 +18,6 @@ after it.  This assumes one writer per output folder.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +30,14 @@ from ledgerline.sources import sinks
 SUB_STATE = ["adsh", "kafka_metadata.partition", "kafka_metadata.offset"]
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, whichever store it is in."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _located(spark, path)
     return fs.exists(p)
 
 
@@ -126,9 +129,10 @@ def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(source):
-        reader = reader.option("pathGlobFilter", os.path.basename(source))
-        source = os.path.dirname(source)
+    path, fs = _located(spark, source)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        reader = reader.option("pathGlobFilter", path.getName())
+        source = path.getParent().toString()
     return reader.parquet(source)
 
 

@@ -27,9 +27,15 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_ID)
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Distinct messages with `text`, `status` and `fields` (map<string,variant> for 'ok')."""
-    return J.decode_frame(distinct_messages(messages))
+def decode(messages: DataFrame, remap: dict[str, str] | None = None) -> DataFrame:
+    """Distinct messages with `text`, `status` and `fields` (map<string,variant> for 'ok').
+
+    `rules` is the topic by whose rules a message is loaded: its own, or the one that `remap` gives for it.
+    """
+    rules = F.col("topic")
+    for topic, like in (remap or {}).items():
+        rules = F.when(F.col("topic") == topic, F.lit(like)).otherwise(rules)
+    return J.decode_frame(distinct_messages(messages)).withColumn("rules", rules)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -64,7 +70,7 @@ def _text(name: str) -> Column:
 
 
 def _ok(decoded: DataFrame, topic: str) -> DataFrame:
-    return decoded.filter((F.col("topic") == topic) & (F.col("status") == "ok"))
+    return decoded.filter((F.col("rules") == topic) & (F.col("status") == "ok"))
 
 
 def _written(decoded: DataFrame, topic: str) -> DataFrame:
@@ -145,7 +151,8 @@ def unique_insert(sub: DataFrame, stored: DataFrame) -> DataFrame:
     so that the result does not depend on how messages fall into batches.
     """
     keyed = sub.select("*", *adsh_key(F.col("adsh")))
-    firsts = keyed.groupBy("_k_null", "_k_text").agg(F.min(F.struct("partition", "offset")).alias("_first"))
+    arrival = F.struct("partition", "offset", "kafka_metadata.topic")  # several topics can hold submissions
+    firsts = keyed.groupBy("_k_null", "_k_text").agg(F.min(arrival).alias("_first"))
     never = F.lit(-1)  # before any arrival
     place = ([F.coalesce(F.col(c), never).alias(c) for c in ("partition", "offset")] if "offset" in stored.columns
              else [never.alias("partition"), never.cast("long").alias("offset")])
@@ -153,15 +160,15 @@ def unique_insert(sub: DataFrame, stored: DataFrame) -> DataFrame:
                    .groupBy("_k_null", "_k_text").agg(F.min("_place").alias("_stored")))
     joined = (keyed.join(firsts, ["_k_null", "_k_text"])
               .join(stored_keys, ["_k_null", "_k_text"], "left"))
-    inserted = (F.struct("partition", "offset") == F.col("_first")) & (
-        F.col("_stored").isNull() | (F.col("_first") < F.col("_stored")))
+    inserted = (arrival == F.col("_first")) & (
+        F.col("_stored").isNull() | (F.struct("partition", "offset") < F.col("_stored")))
     return joined.withColumn("outcome", F.when(inserted, F.lit("inserted")).otherwise(F.lit("duplicate"))).drop(
         "_k_null", "_k_text", "_first", "_stored")
 
 
 def dead_letters(decoded: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Every message that cannot be loaded, wrapped for its topic's dead-letter queue."""
-    mapped = F.col("topic").isin(*specs.MAPPED_TOPICS)
+    mapped = F.col("rules").isin(*specs.MAPPED_TOPICS)
     kind = F.when(~mapped, F.lit("unknown_topic")).otherwise(F.col("status"))
     payload = F.when(F.col("value").isNull(), F.lit(None).cast("string")).when(
         F.is_valid_utf8(F.col("text")), F.col("text")).otherwise(F.base64("value"))
@@ -185,13 +192,13 @@ def write_failures(decoded: DataFrame, as_of: dt.datetime) -> DataFrame:
 def load_outcomes(decoded: DataFrame, sub_outcomes: DataFrame) -> DataFrame:
     """Outcome and collection of every message: inserted, duplicate or dead_letter."""
     collection = F.create_map(*[x for t, c in specs.COLLECTION_OF_TOPIC.items() for x in (F.lit(t), F.lit(c))])
-    mapped = F.col("topic").isin(*specs.MAPPED_TOPICS)
-    others = (decoded.filter(~((F.col("topic") == specs.SUB.topic) & (F.col("status") == "ok")))
+    mapped = F.col("rules").isin(*specs.MAPPED_TOPICS)
+    others = (decoded.filter(~((F.col("rules") == specs.SUB.topic) & (F.col("status") == "ok")))
               .select(*MESSAGE_ID,
                       F.when(mapped & (F.col("status") == "ok"), F.lit("inserted")).otherwise(
                           F.lit("dead_letter")).alias("outcome"),
-                      F.when(mapped & (F.col("status") == "ok"), collection[F.col("topic")]).alias("collection")))
-    subs = sub_outcomes.select(F.lit(specs.SUB.topic).alias("topic"), "partition", "offset", "outcome",
+                      F.when(mapped & (F.col("status") == "ok"), collection[F.col("rules")]).alias("collection")))
+    subs = sub_outcomes.select("kafka_metadata.topic", "partition", "offset", "outcome",
                                F.lit(specs.SUB.collection).alias("collection"))
     return others.unionByName(subs)
 

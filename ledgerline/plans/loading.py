@@ -16,16 +16,20 @@ from ledgerline.sources import sinks
 
 
 class LoadRun:
-    """One load of a set of messages against the stored submission collection."""
+    """One load of a set of messages against the stored submission collection.
 
-    def __init__(self, messages: DataFrame, stored: DataFrame, as_of: dt.datetime):
+    `remap` names further topics, each with the topic like which it is loaded.
+    """
+
+    def __init__(self, messages: DataFrame, stored: DataFrame, as_of: dt.datetime, remap: dict[str, str] | None = None):
         self.messages = messages
         self.stored = stored
         self.as_of = as_of
+        self.remap = remap
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return M.decode(self.messages)
+        return M.decode(self.messages, self.remap)
 
     @cached_property
     def sub_outcomes(self) -> DataFrame:

@@ -48,6 +48,13 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, columns: list[str])
     return spark.read.parquet(path).filter(F.col("batch_id") != batch_id).select(*columns)
 
 
+def submissions_before(spark: SparkSession, out_dir: str, batch_id: int, stored: DataFrame) -> DataFrame:
+    """The adsh and place of arrival of all submissions but those of `batch_id`; stored ones came before any."""
+    state = stored.select("adsh", F.lit(-1).alias("partition"), F.lit(-1).cast("long").alias("offset"))
+    inserted = _earlier(spark, f"{out_dir}/collections/{specs.SUB.collection}", batch_id, SUB_STATE)
+    return state if inserted is None else state.unionByName(inserted)
+
+
 def load_batch(batch: DataFrame, batch_id: int, out_dir: str, stored: DataFrame, as_of: dt.datetime,
                collections=None, write_collection=sinks.write_collection) -> None:
     """Load one micro-batch idempotently under `out_dir`.
@@ -63,11 +70,7 @@ def load_batch(batch: DataFrame, batch_id: int, out_dir: str, stored: DataFrame,
     if seen is not None:
         ends = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
         fresh = fresh.join(seen.filter(F.col("offset").between(ends.low, ends.high)), M.MESSAGE_ID, "left_anti")
-    state = stored.select("adsh", F.lit(-1).alias("partition"), F.lit(-1).cast("long").alias("offset"))
-    inserted = _earlier(spark, f"{out_dir}/collections/{specs.SUB.collection}", batch_id, SUB_STATE)
-    if inserted is not None:
-        state = state.unionByName(inserted)
-    run = LoadRun(fresh, state, as_of).cache()
+    run = LoadRun(fresh, submissions_before(spark, out_dir, batch_id, stored), as_of).cache()
     part = f"batch_id={batch_id}"
     lookup = {t.collection: t.lookup for t in specs.TABLES}
     failed = []
@@ -164,6 +167,9 @@ def _replaced(submissions: DataFrame) -> DataFrame:
 def loaded(spark: SparkSession, out_dir: str) -> DataFrame:
     """The outcome of every message so far; a submission that an earlier arrival has replaced is a duplicate."""
     outcomes = spark.read.parquet(f"{out_dir}/outcomes").drop("batch_id")
+    if _exists(spark, f"{out_dir}/redriven"):
+        again = spark.read.parquet(f"{out_dir}/redriven").filter("outcome <> 'dead_letter'").select(*outcomes.columns)
+        outcomes = outcomes.join(again, M.MESSAGE_ID, "left_anti").unionByName(again)
     submissions = spark.read.parquet(f"{out_dir}/collections/{specs.SUB.collection}")
     replaced = _replaced(submissions).select("_replaced.topic", "_replaced.partition", "_replaced.offset",
                                              F.lit(True).alias("_late"))

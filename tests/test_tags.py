@@ -6,6 +6,7 @@ import random
 import pytest
 import regex
 
+from ledgerline.operators import tags
 from ledgerline.operators.tags import custom_tag_matches
 from ledgerline.plans import queries as Q
 
@@ -58,3 +59,13 @@ def test_matches_of_common_and_rare_words(spark, k):
              (at, "g", 2, "Alone", "x", True, "nothing-shared", ""), (at, "g", 3, None, "x", False, "the", "of"),
              (at, "g", 4, "Silent", "x", True, "--", None)]
     assert got(custom_tag_matches(spark.createDataFrame(rows, TYPE), k)) == expected_matches(rows, k)
+
+
+def test_every_block_of_standard_tags_counts(spark, monkeypatch):
+    monkeypatch.setattr(tags, "CUSTOM_BLOCK", 20)
+    monkeypatch.setattr(tags, "STANDARD_BLOCK", 15)
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(12)]  # so few that nearly all tags share some
+    rows = [(dt.datetime(2024, 1, 1), "f", i, f"t{i}", "v", i % 2 == 0, " ".join(rng.sample(words, rng.randrange(1, 9))), None)
+            for i in range(160)]
+    assert got(custom_tag_matches(spark.createDataFrame(rows, TYPE))) == expected_matches(rows, 3)

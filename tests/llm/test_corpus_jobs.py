@@ -304,17 +304,15 @@ def test_a_language_never_learned_is_rejected(spark):
     assert rejected["e"] >= 38 and sum(rejected.values()) - rejected["e"] <= 3  # of 40 and 160
 
 
-def test_quality_thresholds_cover_all_trusted_documents(spark, monkeypatch):
+def test_quality_thresholds_cover_all_trusted_documents(spark):
     rng = random.Random(9)
-    monkeypatch.setattr(quality.trusted_sample, "__defaults__", (40,))
     other = "der die und nicht auf wasser schnell zwischen haus strasse".split()
     rows = [(i, " ".join(rng.choice(other if i % 100 == 0 else WORDS) for _ in range(30)), "de" if i % 100 == 0 else "en")
             for i in range(1000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = df.select("doc_id", F.lit(1).alias("quality"))
     trusted = quality.trusted_documents(df, labels)
-    sample = collections.Counter(r.lang for r in quality.trusted_sample(df, trusted).collect())
-    assert sample["de"] == 10 and 10 < sample["en"] < 60
+    assert sorted(r.text for r in quality.trusted_texts(df, trusted).collect()) == sorted(text for _, text, _ in rows)
     judged = quality.classify_quality(df, labels).collect()
     for lang in ("de", "en"):
         own = [r for r in judged if r.lang == lang]
@@ -322,6 +320,14 @@ def test_quality_thresholds_cover_all_trusted_documents(spark, monkeypatch):
         assert all(abs(r.threshold - usual - quality.SLACK) < 1e-9 for r in own)
 
 
+def test_quality_model_learns_from_all_trusted_documents(spark, monkeypatch):
+    sizes, frequent_characters = [], quality.frequent_characters
+    monkeypatch.setattr(quality, "frequent_characters", lambda texts: sizes.append(texts.count()) or frequent_characters(texts))
+    df = spark.range(30_000).selectExpr("id as doc_id", "concat('text ', id) as text", "'en' as lang")
+    quality.classify_quality(df, df.selectExpr("doc_id", "1 as quality"))
+    assert sizes == [30_000]
+
+
 def test_quality_of_a_script_with_rare_characters(spark):
     rng = random.Random(10)
     # Made-up texts: the first language takes up the most frequent characters, the second has 300 others.

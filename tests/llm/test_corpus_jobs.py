@@ -270,13 +270,25 @@ def test_url_rules_and_the_ratio_of_the_models(spark):
 
 def test_url_threshold_covers_all_examples(spark, monkeypatch):
     sizes, threshold_of = [], urlfilter.threshold_of
-    monkeypatch.setattr(urlfilter, "LEARNED_URLS", 20)
     monkeypatch.setattr(urlfilter, "threshold_of", lambda scored: sizes.append(scored.count()) or threshold_of(scored))
     urls = [f"http://{h}/{i}" for i in range(100) for h in ("good.org/x", "bad.com/de")]
     urlfilter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
     assert sizes == [200]
 
 
+def test_url_models_learn_from_all_examples(spark, monkeypatch):
+    sizes = []
+
+    def weights(learned):
+        sizes.append(learned.count())
+        return spark.createDataFrame([("g", 1.0)], "string string, weight double")
+
+    monkeypatch.setattr(urlfilter, "string_weights", weights)
+    urls = spark.range(120_000).selectExpr("id as page_id", "concat('http://', if(id % 2 = 0, 'g.org/', 'b.com/de/'), id) as url")
+    urlfilter.filter_urls(urls)
+    assert sizes == [120_000]
+
+
 def test_languages_and_quality_of_held_out_texts(spark):
     rng = random.Random(6)
     other = "der die und nicht auf wasser schnell zwischen haus strasse".split()

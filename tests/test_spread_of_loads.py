@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import messages as M
+from ledgerline.sources import sinks
 from tests.conftest import UTC, messages
 
 
@@ -46,3 +47,23 @@ def test_a_message_of_many_fields_is_read_once(spark):
                              dt.datetime(2024, 4, 1, tzinfo=UTC)).first()
     assert record.extras == {name: str(value) for name, value in fields.items()}
     assert time.monotonic() - began < 60  # reading the text again for each field takes minutes
+
+
+def test_only_messages_with_other_fields_than_text_are_read_again(spark):
+    values = [{"adsh": "a", "tag": None, "value": 1.50}, {"adsh": "a", "tag": 1}, {"adsh": "a", "more": [1e3]}]
+    read = M._written(M.decode(messages(spark, [("financial_numbers", 0, i, "k", json.dumps(v), 0)
+                                                for i, v in enumerate(values)])), "financial_numbers", ["value"])
+    assert [r.written for r in read.orderBy("offset").collect()] == [
+        None, {"adsh": "a", "tag": "1"}, {"adsh": "a", "more": "[1000.0]"}]
+
+
+def test_records_are_made_once_for_a_sorted_collection(spark, scratch):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def key(i):
+        made.add(1)
+        return str(i % 7)
+
+    sinks.write_collection(spark.range(100).select("id", key("id").alias("adsh")), f"{scratch}/c", ("adsh",))
+    assert (made.value, spark.read.parquet(f"{scratch}/c").count()) == (100, 100)

@@ -2,7 +2,7 @@
 
 A text becomes a normalised TF-IDF vector of its letter n-grams, hashed into a
 fixed number of dimensions.  Each language has several centroids, found by
-clustering a bounded sample of its labelled texts.  The language of the centroid
+clustering its labelled texts.  The language of the centroid
 with the largest cosine is predicted, and a text far from every centroid is
 marked as rejected.  How far that is depends on the text's length: labelled texts
 that the centroids have not seen show how near known languages come, and, with
@@ -22,9 +22,9 @@ from ledgerline.llm.common import pieces
 
 DIMENSIONS = 4096
 CENTROIDS = 4
-# About this many texts of each language are sampled, chosen by a hash of their id.
-TEXTS_PER_LANGUAGE = 1000
-# One in so many of them is kept from the clustering to set the limits, if the language has at least LEAST_TEXTS.
+# How often all texts go to their nearest centroid, which then moves to their middle.
+ROUNDS = 5
+# One in so many texts of a language is kept from the clustering to set the limits, if the language has at least LEAST_TEXTS.
 HELD_OUT = 4
 LEAST_TEXTS = 20
 # Languages that can be learned, the most frequent ones first.
@@ -91,15 +91,43 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return np.log((1 + seen[-1]) / (1 + seen[:-1])) + 0.1
 
 
-def cluster(vectors: np.ndarray, n: int) -> np.ndarray:
-    """Spherical k-means from evenly spaced starts; rows are centroids."""
-    centres = vectors[np.linspace(0, len(vectors) - 1, min(n, len(vectors))).astype(int)]
-    for _ in range(10):
-        nearest = (vectors @ centres.T).argmax(axis=1)
-        sums = np.stack([vectors[nearest == k].sum(axis=0) for k in range(len(centres))])
-        norms = np.sqrt((sums ** 2).sum(axis=1))
-        centres = sums[norms > 0] / norms[norms > 0, None]
-    return centres
+def first_centroids(texts: DataFrame, idf: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Language and vector of up to CENTROIDS different texts of each language, from which clustering starts."""
+    order = F.xxhash64("doc_id", "text")
+    ordered = texts.filter(F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.pmod(order, F.lit(CENTROIDS)).alias("part"), order.alias("order"))
+    least = ordered.groupBy("lang", "part").agg(F.min("order").alias("order"))
+    rows = (ordered.join(F.broadcast(least), ["lang", "part", "order"]).dropDuplicates(["lang", "part"])
+            .orderBy("lang", "part").select("lang", "text").collect())  # CENTROIDS texts for each language
+    found = [(r.lang, vector(counts, idf)) for r in rows if (counts := gram_counts(letters_of(r.text))) is not None]
+    return [lang for lang, _ in found], np.array([v for _, v in found], np.float32).reshape(-1, DIMENSIONS)
+
+
+def moved_centroids(texts: DataFrame, idf: np.ndarray, names: list[str], centres: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Each centroid moved to the middle of the texts of its language that are nearest to it."""
+    shared = texts.sparkSession.sparkContext.broadcast((idf, np.array(names), centres))
+
+    def run(batches):
+        idf, names, centres = shared.value
+        own = {name: np.flatnonzero(names == name) for name in set(names.tolist())}
+        totals: dict[int, np.ndarray] = {}
+        for batch in pieces(batches):
+            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if lang in own and (counts := gram_counts(letters_of(text))) is not None:
+                    v = vector(counts, idf)
+                    nearest = int(own[lang][(centres[own[lang]] @ v.astype(np.float32)).argmax()])
+                    totals[nearest] = totals.get(nearest, 0) + v
+        yield pa.RecordBatch.from_pydict({"centroid": pa.array(list(totals), pa.int32()),
+                                          "total": pa.array(list(totals.values()), pa.list_(pa.float64()))})
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"centroid": parts.centroid.iloc[:1], "total": [np.sum(parts.total.to_list(), axis=0)]})
+
+    kind = "centroid int, total array<double>"
+    rows = (texts.select("text", "lang").mapInArrow(run, kind).groupBy("centroid").applyInPandas(add, kind)  # one part a task
+            .orderBy("centroid").collect())  # CENTROIDS rows for each language
+    sums = np.array([r.total for r in rows]).reshape(-1, DIMENSIONS)
+    return [names[r.centroid] for r in rows], (sums / np.sqrt((sums ** 2).sum(axis=1, keepdims=True))).astype(np.float32)
 
 
 def rejection_limits(held_out: DataFrame, idf: np.ndarray, names: list[str], centres: np.ndarray) -> dict[str, np.ndarray]:
@@ -127,9 +155,10 @@ def rejection_limits(held_out: DataFrame, idf: np.ndarray, names: list[str], cen
                 "known": pa.array(known, pa.float64()), "unlearned": pa.array(unlearned, pa.float64())}
 
     nearness = common.map_batches(held_out.select("text", "lang"), run, "lang string, k int, known double, unlearned double")
+    # Rounded cosines have few different values, which is what an exact percentile holds in memory.
     usual = {(r.lang, r.k): r for r in nearness.rollup("k", "lang").agg(
-        F.count("*").alias("n"), F.percentile("known", F.lit(UNUSUAL)).alias("known"),
-        F.percentile("unlearned", F.lit(1 - UNUSUAL)).alias("unlearned")).collect()}  # LENGTHS rows for each language
+        F.count("*").alias("n"), F.percentile(F.round("known", 5), F.lit(UNUSUAL)).alias("known"),
+        F.percentile(F.round("unlearned", 5), F.lit(1 - UNUSUAL)).alias("unlearned")).collect()}  # LENGTHS rows for each language
     limits = {}
     for name in set(names):
         found = []
@@ -150,25 +179,14 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, list[str], np.ndarray, dict[st
     idf = inverse_frequencies(labelled.select("text"))
     sizes = (labelled.groupBy("lang").agg(F.count("*").alias("size"))
              .orderBy(F.desc("size"), "lang").limit(LANGUAGES))
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     held_out = (F.col("size") >= LEAST_TEXTS) & (F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0)
-    sample = common.materialise(
-        labelled.join(F.broadcast(sizes), "lang").filter(share * F.col("size") < TEXTS_PER_LANGUAGE)
-        .select("doc_id", "text", "lang", F.coalesce(held_out, F.lit(False)).alias("held_out")), "language-sample")
-
-    def centroids(texts: pd.DataFrame) -> pd.DataFrame:
-        counts = [c for c in map(gram_counts, map(letters_of, texts.sort_values("doc_id").text)) if c is not None]
-        if not counts:
-            return pd.DataFrame({"lang": [], "centroid": []})
-        centres = cluster(np.stack([vector(c, idf) for c in counts]), CENTROIDS)
-        return pd.DataFrame({"lang": texts.lang.iloc[0], "centroid": list(centres.astype(np.float32))})
-
-    rows = (sample.filter("not held_out").select("doc_id", "text", "lang").groupBy("lang")
-            .applyInPandas(centroids, "lang string, centroid array<float>")
-            .orderBy("lang").collect())  # CENTROIDS rows for each language
-    names = [r.lang for r in rows]
-    centres = np.array([r.centroid for r in rows], np.float32).reshape(-1, DIMENSIONS)
-    return idf, names, centres, rejection_limits(sample.filter("held_out"), idf, names, centres) if names else {}
+    texts = (labelled.join(F.broadcast(sizes), "lang")
+             .select("doc_id", "text", "lang", F.coalesce(held_out, F.lit(False)).alias("held_out")))
+    clustered = texts.filter("not held_out")
+    names, centres = first_centroids(clustered, idf)
+    for _ in range(ROUNDS if names else 0):
+        names, centres = moved_centroids(clustered, idf, names, centres)
+    return idf, names, centres, rejection_limits(texts.filter("held_out"), idf, names, centres) if names else {}
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -304,6 +304,19 @@ def test_languages_and_quality_of_held_out_texts(spark):
     assert all(r.accepted for r in quality.classify_quality(df, labels.limit(0)).collect())
 
 
+def test_centroids_follow_from_all_texts_of_a_language(spark):
+    df = spark.range(6000).selectExpr("id as doc_id", "concat('text ', conv(id, 10, 36)) as text", "'en' as lang")
+    idf, names, centres, _ = langid.fit(df)
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(langid.HELD_OUT)) == 0
+    vectors = np.array([langid.vector(langid.gram_counts(langid.letters_of(r.text)), idf)
+                        for r in df.filter(~held_out).collect()])
+    # Every text has its place in one of the centroids, so that those of another round lie close to the means of all.
+    nearest = (vectors @ centres.T).argmax(axis=1)
+    means = np.array([vectors[nearest == k].sum(axis=0) for k in range(len(names))])
+    means /= np.sqrt((means ** 2).sum(axis=1, keepdims=True))
+    assert len(vectors) > 4000 and ((means * centres).sum(axis=1) > 0.999).all()
+
+
 def test_a_language_never_learned_is_rejected(spark):
     rng = random.Random(8)
     # Made-up languages: each has its own syllables of the same letters.  Nothing is learned from the last one.

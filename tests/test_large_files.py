@@ -6,6 +6,7 @@ The file contents are made up; several are broken on purpose.
 import json
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +78,14 @@ def test_one_large_member_is_read_by_many_tasks(spark, data_dir):
     lines = queries.large_envelope_lines(spark, f"{data_dir}/sf0.01")
     tasks = lines.filter("member = 'num.txt'").groupBy("path", F.spark_partition_id().alias("task")).count()
     assert tasks.groupBy("path").count().agg(F.max("count")).first()[0] > 1
+
+
+def test_a_task_holds_one_file_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows])})
+
+    files = envelopes(spark, FILES).coalesce(1)
+    with largefiles.one_file_at_a_time(spark):
+        assert {r.n for r in files.mapInArrow(sizes, "n long").collect()} == {1}
+    assert {r.n for r in files.mapInArrow(sizes, "n long").collect()} == {len(FILES)}

@@ -7,6 +7,8 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline import specs
+from ledgerline.functions import jsonvalue as J
 from ledgerline.operators import messages as M
 from ledgerline.sources import sinks
 from tests.conftest import UTC, messages
@@ -57,6 +59,24 @@ def test_only_messages_with_other_fields_than_text_are_read_again(spark):
         None, {"adsh": "a", "tag": "1"}, {"adsh": "a", "more": "[1000.0]"}]
 
 
+def test_the_type_of_a_field_is_worked_out_once(spark):
+    decoded = M.decode(messages(spark, [("financial_numbers", 0, 0, "k", '{"adsh":"a","qtrs":4}', 0)])).localCheckpoint()
+    plan = M.normalize_num(decoded, dt.datetime(2024, 4, 1, tzinfo=UTC)).drop("extras")
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("schemaOfVariant(") <= len(specs.NUM.names) + 1  # one more for all fields together
+
+
+@pytest.mark.parametrize("text, status", [
+    ('{"a":1}', "ok"), (' {"a":1}\n', "ok"), ('{"a":1},{"b":2}', "not_json"), ('{"a":1}]', "not_json"),
+    ('{"a":1} x', "not_json"), ('{"a":1', "not_json"), ("[1]", "not_object"), ("5", "not_object"), ("", "not_json"),
+    ('{"a":{"b":[1,{"c":null}]},"a":2}', "ok"), ("{}", "ok")])
+def test_one_reading_tells_whole_objects(spark, text, status):
+    row = J.decode_frame(spark.createDataFrame([(bytearray(text.encode()),)], "value binary")).first()
+    assert (row.status, row.fields is not None) == (status, status == "ok")
+    read = spark.createDataFrame([(text,)], "t string").select(J.lone_object(F.col("t")).isNotNull()).first()[0]
+    assert read == (status == "ok")
+
+
 def test_records_are_made_once_for_a_sorted_collection(spark, scratch):
     made = spark.sparkContext.accumulator(0)
 

@@ -65,7 +65,7 @@ def load_batch(batch: DataFrame, batch_id: int, out_dir: str, stored: DataFrame,
     failure to write dead letters fails the batch.
     """
     spark = batch.sparkSession
-    fresh = M.distinct_messages(batch)
+    fresh = batch
     seen = _earlier(spark, f"{out_dir}/outcomes", batch_id, M.MESSAGE_ID)
     if seen is not None:
         ends = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
@@ -85,9 +85,8 @@ def load_batch(batch: DataFrame, batch_id: int, out_dir: str, stored: DataFrame,
     outcomes, dead = run.outcomes, run.dead_letters
     if failed:
         topics = [t for t, c in specs.COLLECTION_OF_TOPIC.items() if c in failed]
-        lost = outcomes.filter(F.col("topic").isin(*topics) & (F.col("outcome") != "dead_letter")).select(
-            *M.MESSAGE_ID)
-        dead = dead.unionByName(M.write_failures(run.decoded.join(lost, M.MESSAGE_ID, "left_semi"), as_of))
+        lost = run.decoded.filter(F.col("topic").isin(*topics) & (F.col("status") == "ok"))
+        dead = dead.unionByName(M.write_failures(lost, as_of))
         outcomes = outcomes.withColumn("_lost", F.col("topic").isin(*topics) & (F.col("outcome") != "dead_letter"))
         outcomes = outcomes.select(
             *M.MESSAGE_ID,
